@@ -102,14 +102,47 @@ def compat_lossy_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.compat_lossy_rows(slice_extract(table(spark, tables_dir, "exposures"), SALES_SLICE))
 
 
-def aggregate_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order counts and totals per market segment, through SQL over the catalog."""
-    attach(spark, tables_dir, ("orders", "customer"))
-    return sql_extract(spark, AGGREGATE_SQL)
-
-
 # Orders per customer market segment; segments compared as stored.
 AGGREGATE_SQL = (
     "select c.c_mktsegment, count(*) as order_count, sum(o.o_totalprice) as total_price "
     "from db.orders o join db.customer c on o.o_custkey = c.c_custkey group by c.c_mktsegment"
 )
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names) for the jobs above.
+TABLE_EXTRACT_SQL = "SELECT * FROM exposures"
+SLICE_EXTRACT_SQL = "SELECT * FROM exposures WHERE day_rk = '20231114' AND dep = 'sales'"
+SQL_EXTRACT_SQL = (
+    "SELECT dep, day_rk, count(*) AS n_rows, CAST(sum(exposure_amt) AS DECIMAL(28,2)) AS total_amt "
+    "FROM exposures WHERE day_rk = '20231120' GROUP BY dep, day_rk"
+)
+REPEATED_SOURCE_ROWS_SQL = (
+    "SELECT exposure_rk, count(*) AS copies FROM exposures GROUP BY ALL HAVING count(*) >= 2"
+)
+LATE_ROWS_BY_SLICE_SQL = (
+    "SELECT day_rk, dep, count(*) AS row_count, "
+    "count(*) FILTER (WHERE epoch_us(load_ts) >= epoch_us(strptime(day_rk, '%Y%m%d')) + 86400000000) AS late_rows, "
+    "max(load_ts) AS last_load_ts FROM exposures GROUP BY day_rk, dep"
+)
+BUNDLE_NAMES_SQL = (
+    "SELECT DISTINCT output_name, output_name || '_back_feed_2312110443' AS stem, "
+    "output_name || '_back_feed_2312110443.txt.gz' AS data_file, "
+    "'ctl_' || output_name || '_back_feed_2312110443.txt' AS ctl_file, "
+    "'ddl_' || output_name || '_back_feed_2312110443.txt' AS ddl_file, "
+    "output_name || '_back_feed_2312110443.ok' AS ok_file FROM feed_sqls WHERE feed_name = 'exposure_feed'"
+)
+RESOLVE_FEED_PATHS_SQL = """
+WITH s AS (
+  SELECT feed_name,
+         replace(replace(tmp_location, '{aws_acct_id}', '000011112222'), '{ENV}', '') AS tmp,
+         replace(replace(feed_location, '{aws_acct_id}', '000011112222'), '{ENV}', '') AS loc,
+         replace(replace(table_name, '{aws_acct_id}', '000011112222'), '{ENV}', '') AS tbl
+  FROM feed_specs)
+SELECT q.feed_name, q.sql_key, q.position, q.output_name,
+       rtrim(s.tmp, '/') || '/' || q.sql_key || '/' || q.output_name || '_20231211/' AS staging_folder,
+       rtrim(s.loc, '/') || '/' AS delivery_folder
+FROM feed_sqls q JOIN s USING (feed_name)
+UNION ALL
+SELECT s.feed_name, NULL, NULL, s.tbl, rtrim(s.tmp, '/') || '/' || s.tbl || '_20231211/', rtrim(s.loc, '/') || '/'
+FROM s WHERE s.feed_name NOT IN (SELECT feed_name FROM feed_sqls)
+"""

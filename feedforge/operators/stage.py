@@ -16,11 +16,30 @@ from feedforge.functions.dialect import Dialect
 from feedforge.functions.render import line_expr, positional, require_supported, sort_columns
 
 
-def write_parts(df: DataFrame, folder: str, dialect: Dialect, ordered: bool = True, compression: str = "gzip") -> int:
-    """Write ``df`` as headerless part files into ``folder``; returns the number of rows written."""
+def feed_order(columns, order_by=()) -> list:
+    """Sort keys of a feed: the ``order_by`` columns first, then every other column, so the order
+    is total and a feed's bytes do not depend on how its rows were partitioned."""
+    order_by = list(order_by or ())
+    missing = [c for c in order_by if c not in columns]
+    if missing:
+        raise ValueError(f"order columns not in the extract: {missing}")
+    return order_by + [c for c in columns if c not in order_by]
+
+
+def write_parts(
+    df: DataFrame, folder: str, dialect: Dialect, ordered: bool = True, compression: str = "gzip", order_by=()
+) -> int:
+    """Write ``df`` as headerless part files into ``folder``; returns the number of rows written.
+
+    Rows are ordered by ``order_by`` and then by all remaining columns, left to right.
+    """
     require_supported(df.schema)
     pos = positional(df)
-    src = pos.orderBy(*sort_columns(pos.columns)) if ordered else pos
+    if ordered:
+        keys = [pos.columns[df.columns.index(c)] for c in feed_order(df.columns, order_by)]
+        src = pos.orderBy(*sort_columns(keys))
+    else:
+        src = pos
     obs = Observation()
     src = src.observe(obs, F.count(F.lit(1)).alias("rows"))
     lines = src.select(line_expr(df.schema, dialect, pos.columns).alias("value"))

@@ -77,6 +77,7 @@ class Output:
     staging_url: str
     delivery_url: str
     position: int = None
+    order_by: tuple = ()
 
 
 @dataclass
@@ -157,7 +158,7 @@ def run_outputs(
             raise ValueError(f"delimiter of {out.output_name!r} is longer than one character")
 
     def stage(out: Output) -> int:
-        rows = write_parts(out.frame, locations.physical(out.staging_url), out.dialect)
+        rows = write_parts(out.frame, locations.physical(out.staging_url), out.dialect, order_by=out.order_by)
         if step_hook is not None:
             step_hook("staged", out.output_name)
         return rows

@@ -18,13 +18,30 @@ CHUNK = 1 << 20
 
 def filesystem(path: str):
     """``(FileSystem, path inside it)`` for a local path or a URL."""
-    if path.startswith("file://"):
-        return pafs.LocalFileSystem(), path[len("file://"):]
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), local_path(path)
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
+def local_path(uri: str) -> str:
+    """``/a/b`` for ``file:/a/b``, ``file:///a/b`` or ``/a/b``."""
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        if rest.startswith("//"):
+            rest = rest[2:]
+        return rest
+    return uri
+
+
+def path_key(c):
+    """Spark column form of :func:`local_path`, to match listed paths against known ones."""
+    from pyspark.sql import functions as F
+
+    return F.regexp_replace(c, r"^file:(//)?", "")
+
+
 def makedirs(folder: str) -> None:
     fs, p = filesystem(folder)
     fs.create_dir(p, recursive=True)
@@ -54,6 +71,13 @@ def list_files(folder: str, hidden: bool = False):
     return sorted(out, key=lambda item: item[0].encode("utf-8"))
 
 
+def list_tree(folder: str):
+    """``(path, modification time, size)`` of every file under ``folder``, zero-byte ones included."""
+    fs, p = filesystem(folder)
+    info = fs.get_file_info(pafs.FileSelector(p.rstrip("/"), recursive=True, allow_not_found=True))
+    return [(e.path, e.mtime, e.size) for e in info if e.type == pafs.FileType.File]
+
+
 def write_bytes(path: str, data: bytes) -> None:
     fs, p = filesystem(path)
     fs.create_dir(os.path.dirname(p), recursive=True)
