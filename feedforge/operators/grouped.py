@@ -65,6 +65,8 @@ def grouped_feed_checksums(
         "feed_id", F.lit(header).alias("header"), "parts", F.lit(None).cast("string").alias("target_dir"),
         F.lit(None).cast("string").alias("target_name"),
     )
+    if tasks is None:
+        tasks = min(manifest.count(), 4 * spark.sparkContext.defaultParallelism)
     digests = assemble_feeds(manifest, tasks=tasks)
     groups = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
         "feed_id", slice_key([F.col(c) for c in group_cols])
