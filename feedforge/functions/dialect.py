@@ -81,4 +81,8 @@ class Dialect:
             "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST",
         }
+        if not self.is_compat:
+            # With quote and escape both '"', the reader's default escape-of-escape is 0x00, which
+            # swallows a NUL byte standing before a quote; '"' itself keeps every value exact.
+            opts["charToEscapeQuoteEscaping"] = '"'
         return opts
