@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedforge.functions.dialect import Dialect
 from feedforge.functions.render import header_text, line_expr, positional, require_supported, sort_columns
@@ -80,6 +79,3 @@ def header_only_checksum(columns, dialect: Dialect) -> str:
     import hashlib
 
     return hashlib.md5(header_text(columns, dialect).encode("utf-8")).hexdigest()
-
-
-LINES_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])

@@ -4,7 +4,6 @@ restarts of a stopped run."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +152,3 @@ def resume_feed(
 
 def empty_feed_checksum(columns, dialect: Dialect) -> str:
     return header_only_checksum(columns, dialect)
-
-
-def with_order(out: Output, order_by) -> Output:
-    return replace(out, order_by=tuple(order_by))

@@ -9,8 +9,6 @@ the bytes (line counts, duplicate detection, truncation).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +122,3 @@ def staged_parts_for(listing: DataFrame, folder: str) -> DataFrame:
     return listing.where(
         F.startswith(F.col("path"), F.lit(base)) & ~F.contains(rel, F.lit("/")) & F.endswith(rel, F.lit(".csv"))
     ).withColumn("part_name", rel)
-
-
-def escape_regex(text: str) -> str:
-    return re.escape(text)
