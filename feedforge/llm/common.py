@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedforge import storage
 
@@ -38,3 +39,9 @@ def free_name(df: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def sampled(docs: DataFrame, most: int) -> DataFrame:
+    """The rows of up to ``most`` doc_ids, spread evenly by a hash; for fitting on a bounded number of documents."""
+    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(most).collect()
+    return docs.where(F.col("doc_id").isin([row.doc_id for row in chosen]))
