@@ -149,9 +149,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["window", "doc_id", "start"])
 
     windows = texts.mapInArrow(run, "window bigint, doc_id bigint, start int")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    index = first.where("first_id < last_id").select("window", "first_id")
-    hits = windows.join(index, "window").where("first_id < doc_id")
+    index = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"))
+    hits = windows.join(index, "window").where("first_id < doc_id").select("doc_id", "start").repartition("doc_id")
     bit = F.expr("shiftleft(1L, start & 63)")
     marks = hits.groupBy("doc_id", F.shiftright("start", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
     return marks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("starts"))
