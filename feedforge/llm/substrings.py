@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by relative Lempel-Ziv parsing.
 
 The reference of a document is every document with a smaller doc_id. Its indexed blocks are the
-13-word windows that more than one document holds, each with the first document that has it, dealt
-over the cluster by hash. A document is factored greedily: a factor starts at the first word whose
+13-word windows that more than one document may hold, dealt over the cluster by hash and each known by
+the first document that has it. A document is factored greedily: a factor starts at the first word whose
 window is in the index for an earlier document and runs on while the next windows are, so it is as
 long as the reference allows. Windows that straddle two factors are looked up like any other, which
 closes the gaps that greedy factors leave at their boundaries.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm.common import STEP, free_name, raw_texts, slices
@@ -127,6 +127,20 @@ def _sieve(texts: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def settled(windows: np.ndarray, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows as ``(hash, doc_id, start)``, those that an earlier document at hand has marked as repeats.
+
+    A marked row has ``-1 - start`` and a hash of its own. So however many documents share a window,
+    only the first few of them have to meet in one place.
+    """
+    order = np.lexsort((ids, windows))
+    windows, ids, start = windows[order], ids[order], start[order]
+    new = np.concatenate((np.ones(min(1, len(windows)), bool), windows[1:] != windows[:-1]))
+    repeat = ids > ids[new][np.cumsum(new) - 1]
+    spread = _mixed(windows + ids.astype(np.uint64) * np.uint64(_WORD_BASE))
+    return np.where(repeat, spread, windows).view(np.int64), ids, np.where(repeat, -1 - start, start).astype(np.int32)
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, starts``: the word positions where a window starts that an earlier document also has.
 
@@ -145,12 +159,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 owner, start, windows, grams = window_hashes(raw_texts(part.column(1)))
                 place = (grams >> np.uint64(16)) % np.uint64(SIEVE_BITS)
                 at = np.flatnonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
-                found = windows[at].view(np.int64), part.column(0).to_numpy()[owner[at]], start[at].astype(np.int32)
+                ids = part.column(0).to_numpy()[owner[at]]
+                found = settled(windows[at], ids, start[at].astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["window", "doc_id", "start"])
 
     windows = texts.mapInArrow(run, "window bigint, doc_id bigint, start int")
-    index = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"))
-    hits = windows.join(index, "window").where("first_id < doc_id").select("doc_id", "start").repartition("doc_id")
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    found = windows.withColumn("first_id", first).where("start < 0 or first_id < doc_id")
+    hits = found.select("doc_id", F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start")).alias("start")).repartition("doc_id")
     bit = F.expr("shiftleft(1L, start & 63)")
     marks = hits.groupBy("doc_id", F.shiftright("start", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
     return marks.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("starts"))
