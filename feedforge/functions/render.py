@@ -112,13 +112,18 @@ def timestamp_text(c: Column, time_zone: str = "UTC") -> Column:
     )
 
 
+def _bytes_text(c: Column) -> Column:
+    """Bytes as the old writer puts them: ``[41 42]``, or ``[]`` for none."""
+    return F.concat(F.lit("["), F.rtrim(F.regexp_replace(F.hex(c), "(..)", "$1 ")), F.lit("]"))
+
+
 def _plain_text(c: Column, dtype: T.DataType, dialect: Dialect) -> Column:
     if isinstance(dtype, T.TimestampType):
         return timestamp_text(c, dialect.time_zone)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring_index(c.cast("string"), ".", 1)
     if isinstance(dtype, T.BinaryType):
-        return F.hex(c)
+        return _bytes_text(c) if dialect.is_compat else F.hex(c)
     return c.cast("string")
 
 

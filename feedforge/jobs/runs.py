@@ -111,15 +111,30 @@ def _slice_specs(spec, keys=None, table_name="db.exposures"):
 
 
 def checksum_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed checksums of the outputs under ``sql1`` to ``sql4``, from one scan and one job."""
+    """Feed checksums of the outputs under ``sql1`` to ``sql4``: slices from one scan, any other SQL by itself."""
     spec = _exposure_feed(spark, tables_dir)
+    keys = {"sql1", "sql2", "sql3", "sql4"}
+    slices = _slice_specs(spec, keys=keys)
     base = table(spark, tables_dir, "exposures")
-    slices = _slice_specs(spec, keys={"sql1", "sql2", "sql3", "sql4"})
+    result = _checksums(spark, fan_out_slices(base, slices), list(slices), base.columns)
+    alone = [e for e in spec.extracts if e.sql_key in keys and e.output_name not in slices]
+    if alone:
+        attach(spark, tables_dir)
+    for extract in alone:
+        frame = spark.sql(extract.sql_text)
+        labelled = frame.withColumn("output_name", F.lit(extract.output_name))
+        result = result.union(_checksums(spark, labelled, [extract.output_name], frame.columns))
+    return result
+
+
+def _checksums(spark: SparkSession, rows: DataFrame, names: list, columns: list) -> DataFrame:
+    """Feed checksum of each named output in ``rows``; an output without rows is its header alone."""
+    dialect = Dialect.compat("|")
     scratch = os.path.join(storage.new_run_dir(spark, "checksums"), "slices")
-    sums = grouped_feed_checksums(spark, fan_out_slices(base, slices), ["output_name"], scratch, Dialect.compat("|"), data_cols=base.columns)
-    names = spark.createDataFrame([(n,) for n in slices], "output_name string")
-    empty = reruns.empty_feed_checksum(base.columns, Dialect.compat("|"))
-    return names.join(sums, "output_name", "left").select("output_name", F.coalesce("checksum", F.lit(empty)).alias("checksum"))
+    sums = grouped_feed_checksums(spark, rows, ["output_name"], scratch, dialect, data_cols=columns)
+    outputs = spark.createDataFrame([(n,) for n in names], "output_name string")
+    empty = reruns.empty_feed_checksum(columns, dialect)
+    return outputs.join(sums, "output_name", "left").select("output_name", F.coalesce("checksum", F.lit(empty)).alias("checksum"))
 
 
 def fan_out_slices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +242,7 @@ def entry_slice_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ts") < F.lit("2024-01-11 00:00:00").cast("timestamp_ntz")
     )
     frame = events.where((F.col("event_type") == F.lit("purchase")) & day).withColumn(
-        "day_rk", F.date_format("ts", "yyyyMMdd")
+        "day_rk", F.replace(F.col("ts").cast("date").cast("string"), F.lit("-"), F.lit(""))
     )
     run_ts = "2024-01-11 04:00:00"
     out = Output("events_feed", "sql1", "purchase_events", frame, Dialect.safe("|"),

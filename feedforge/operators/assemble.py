@@ -204,21 +204,22 @@ def _arrow_fields():
 
 def ship_python_code() -> None:
     """Send this package's task code with each task, so executors need no installed copy."""
-    import feedforge
+    from feedforge import functions, operators, storage
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(feedforge)
+    for module in (functions, operators, storage):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def assemble_feeds(manifest: DataFrame, tasks: int = None) -> DataFrame:
     """One result row per manifest row: part count, bytes, LF count, MD5 and the file written.
 
     ``manifest`` follows :data:`MANIFEST_SCHEMA`; ``parts`` are in feed order. Feeds are spread
-    one per task over ``tasks`` tasks (default: one per feed, at most 512).
+    one per task over ``tasks`` tasks (default: one per feed).
     """
     ship_python_code()
     if tasks is None:
         tasks = manifest.count()
-    tasks = max(1, min(int(tasks), 512))
+    tasks = max(1, int(tasks))
     spread = manifest.withColumn("_k", F.xxhash64("feed_id")).repartitionByRange(tasks, "_k").drop("_k")
     return spread.mapInArrow(_assemble_batches, RESULT_SCHEMA)

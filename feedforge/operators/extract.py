@@ -48,7 +48,7 @@ def fan_out_slices(df: DataFrame, slices: dict, label: str = "output_name") -> D
 _SLICE_SQL = re.compile(
     r"^\s*select\s+\*\s+from\s+([\w.`]+)\s+where\s+(.+?)\s*;?\s*$", re.IGNORECASE | re.DOTALL
 )
-_EQUALITY = re.compile(r"^\s*(\w+)\s*=\s*(?:'((?:[^']|'')*)'|(-?\d+))\s*$")
+_EQUALITY = re.compile(r"\s*(\w+)\s*=\s*(?:'((?:[^']|'')*)'|(-?\d+)\b)\s*(?:and\b|$)", re.IGNORECASE)
 
 
 def slice_filters(sql_text: str):
@@ -61,12 +61,15 @@ def slice_filters(sql_text: str):
         return None
     table, where = m.group(1), m.group(2)
     equals = {}
-    for term in re.split(r"\s+and\s+", where, flags=re.IGNORECASE):
-        e = _EQUALITY.match(term)
+    at = 0
+    while at < len(where):
+        e = _EQUALITY.match(where, at)
         if not e:
             return None
-        if e.group(2) is not None:
-            equals[e.group(1)] = e.group(2).replace("''", "'")
-        else:
-            equals[e.group(1)] = int(e.group(3))
+        value = int(e.group(3)) if e.group(2) is None else e.group(2).replace("''", "'")
+        if equals.setdefault(e.group(1).lower(), value) != value:
+            return None
+        at = e.end()
+    if re.search(r"\band\s*$", where, re.IGNORECASE):
+        return None
     return table.replace("`", ""), equals

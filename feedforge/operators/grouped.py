@@ -1,7 +1,7 @@
 """Feed checksums of many slices from one scan.
 
 Rows are labelled with their slice, range-sorted by (slice, all columns) and written once,
-partitioned by slice, as gzip parts. Then one task per slice streams that slice's parts in name
+partitioned by slice, as gzip parts. Then one task per slice streams that slice's parts in part
 order through the feed hash. No slice is ever collected into memory: a hot slice is spread over
 as many sort partitions and parts as its size needs, and only its final hash pass is sequential,
 which MD5 requires.
@@ -59,9 +59,10 @@ def grouped_feed_checksums(
         .load(scratch)
         .select("path")
         .withColumn("feed_id", F.regexp_extract("path", f"/{SLICE_DIR}=([^/]+)/", 1))
+        .withColumn("part", F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("long"))
     )
-    manifest = files.groupBy("feed_id").agg(F.array_sort(F.collect_list("path")).alias("parts")).select(
-        "feed_id", F.lit(header).alias("header"), "parts", F.lit(None).cast("string").alias("target_dir"),
+    manifest = files.groupBy("feed_id").agg(F.array_sort(F.collect_list(F.struct("part", "path"))).alias("parts")).select(
+        "feed_id", F.lit(header).alias("header"), F.col("parts.path").alias("parts"), F.lit(None).cast("string").alias("target_dir"),
         F.lit(None).cast("string").alias("target_name"),
     )
     if tasks is None:

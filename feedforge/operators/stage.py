@@ -8,6 +8,8 @@ part. The row count is observed on the final stage of the same job, not by a sec
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def write_parts(
 
 
 def part_files(folder: str) -> list:
-    """Paths of the part files in ``folder``, in name order (scratch and markers excluded)."""
+    """Paths of the part files in ``folder``, by part number (scratch and markers excluded).
+
+    Spark pads part numbers to five digits, so their names sort wrongly from part 100,000 on.
+    """
     base = folder.rstrip("/")
-    return [f"{base}/{name}" for name, _ in storage.list_files(base) if name.startswith("part-")]
+    names = [name for name, _ in storage.list_files(base) if name.startswith("part-")]
+    return [f"{base}/{name}" for name in sorted(names, key=part_number)]
+
+
+def part_number(name: str) -> tuple:
+    """Sort key of a part file: its number, then its name."""
+    found = re.match(r"part-(\d+)", name)
+    return (int(found[1]) if found else -1, name)

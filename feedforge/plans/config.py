@@ -105,10 +105,9 @@ def validate_feed_spec(feed_specs: DataFrame, feed_sqls: DataFrame, known_tables
         ("missing_db", F.col("_known") & F.col("feed_table_db").isNull()),
         (
             "missing_table",
-            F.col("_known")
-            & F.when(
+            F.when(
                 F.col("sql_text").isNull(),
-                F.col("feed_table_db").isNull() | ~F.array_contains(known, whole_table),
+                F.col("_known") & (F.col("feed_table_db").isNull() | ~F.array_contains(known, whole_table)),
             ).otherwise(F.size(F.array_except(refs, known)) > 0),
         ),
         ("duplicate_output", F.col("output_name").isNotNull() & (dup > 1)),

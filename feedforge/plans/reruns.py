@@ -3,6 +3,9 @@ restarts of a stopped run."""
 
 from __future__ import annotations
 
+import logging
+import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -20,6 +23,8 @@ from feedforge.plans.config import FeedSpec
 from feedforge.plans.export import Output, RunResult, feed_outputs, run_outputs
 from feedforge.sources.catalog import qualified_name
 
+log = logging.getLogger(__name__)
+
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("feed_name", T.StringType()),
@@ -42,7 +47,7 @@ def _feed_failure(spark: SparkSession, spec: FeedSpec, env: str):
 
 
 def export_all_feeds(
-    spark: SparkSession, specs: dict, run_ts, acct_id: str, locations: Locations = Locations(), env: str = ""
+    spark: SparkSession, specs: dict, run_ts, acct_id: str, locations: Locations = Locations(), env: str = "", concurrency: int = 4
 ) -> DataFrame:
     """Run every feed; a bad feed or output fails alone. Empty outputs deliver nothing.
 
@@ -77,10 +82,17 @@ def export_all_feeds(
                 Output(spec.feed_name, e.sql_key, e.output_name, frame, dialect,
                        staging_folder(tmp, e.output_name, run_date, e.sql_key), delivery, e.position)
             )
-    result = run_outputs(spark, runnable, run_ts, locations, deliver_empty=False)
-    for r in result.rows:
-        status = "delivered" if r["row_count"] > 0 else "empty"
-        outcomes.append((r["feed_name"], r["output_name"], status, r["row_count"], r["checksum"]))
+
+    def outcome(out: Output) -> tuple:
+        try:
+            r = run_outputs(spark, [out], run_ts, locations, deliver_empty=False).rows[0]
+        except Exception:  # whatever stops this output must not stop the others
+            log.exception("output %s of feed %s failed", out.output_name, out.feed_name)
+            return (out.feed_name, out.output_name, "failed", None, None)
+        return (out.feed_name, out.output_name, "delivered" if r["row_count"] > 0 else "empty", r["row_count"], r["checksum"])
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        outcomes += pool.map(outcome, runnable)
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -94,16 +106,27 @@ def backfill_outputs(base: DataFrame, dep: str, days, name_prefix: str, tmp: str
     ]
 
 
-def new_rows_since(frame: DataFrame, base: DataFrame, since, load_col: str = "load_ts", day_col: str = "day_rk") -> int:
-    """Result rows loaded after ``since``; for an output without load times, the base rows of the
-    business days the output covers."""
-    ts = F.lit(parse_run_ts(since)).cast("timestamp")
-    if load_col in frame.columns:
-        return frame.where(F.col(load_col) > ts).count()
-    if day_col in frame.columns:
-        days = frame.select(day_col).distinct()
-        return base.where(F.col(load_col) > ts).join(days, day_col, "left_semi").count()
-    raise ValueError("output carries neither load times nor business days")
+def new_rows_since(
+    frame: DataFrame, sql_text: str, base: DataFrame, table: str, since, load_col: str = "load_ts", day_col: str = "day_rk"
+) -> int:
+    """Rows that an output's SQL returns from the rows of ``table`` loaded after ``since``.
+
+    For an output that aggregates, the base rows of the business days it covers count instead.
+    """
+    recent = base.where(F.col(load_col) > F.lit(parse_run_ts(since)).cast("timestamp"))
+    if sql_text is None:
+        return recent.count()
+    if "Aggregate" in frame._jdf.queryExecution().analyzed().toString():
+        if day_col not in frame.columns:
+            raise ValueError("an output that aggregates needs business days to be re-fed")
+        return recent.join(frame.select(day_col).distinct(), day_col, "left_semi").count()
+    view = f"recent_{uuid.uuid4().hex}"
+    recent.createTempView(view)
+    name = r"\s*\.\s*".join(f"`?{re.escape(part)}`?" for part in table.split("."))
+    try:
+        return base.sparkSession.sql(re.sub(rf"(?<![\w.`]){name}(?![\w.`])", view, sql_text, flags=re.IGNORECASE)).count()
+    finally:
+        base.sparkSession.catalog.dropTempView(view)
 
 
 def incremental_refeed(
@@ -113,7 +136,9 @@ def incremental_refeed(
     """Re-deliver, in full, only the outputs that received rows after ``since``."""
     outputs = feed_outputs(spark, spec, run_ts, acct_id)
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        counts = list(pool.map(lambda o: new_rows_since(o.frame, base, since), outputs))
+        texts = [e.sql_text for e in spec.extracts] or [None]
+        table = qualified_name(spec.feed_table_db, spec.table_name)
+        counts = list(pool.map(lambda o, text: new_rows_since(o.frame, text, base, table, since), outputs, texts))
     chosen = [o for o, n in zip(outputs, counts) if n > 0]
     done = {r["output_name"]: r for r in run_outputs(spark, chosen, run_ts, locations).rows}
     rows = []

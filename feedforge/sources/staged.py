@@ -26,10 +26,9 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lf_count(content: Column) -> Column:
-    """LF bytes in binary content. LF never occurs inside a multi-byte UTF-8 sequence, and any
-    invalid byte decodes to one character, so the count survives the decoding."""
+    """LF bytes in binary content, also behind a character that was cut off."""
     text = content.cast("string")
-    return (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).cast("long")
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))).cast("long")
 
 
 def file_name(path: Column) -> Column:
