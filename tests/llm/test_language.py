@@ -30,7 +30,8 @@ def test_context_decides_ambiguous_text(spark):
 
 def test_filter_keeps_columns_and_prose(spark, sf):
     docs = spark.read.parquet(os.path.join(sf, "documents.parquet"))
-    odd = spark.createDataFrame([(-1, "漢字" * 99, "en", "src0", 1), (-2, None, None, None, None), (None, "x", "en", "src0", 1)], docs.schema)
+    # Without a label: a labelled text would be taken as an example of its language.
+    odd = spark.createDataFrame([(-1, "漢字" * 99, None, "src0", 1), (-2, None, None, None, None), (None, "x", "en", "src0", 1)], docs.schema)
     kept = keep_known_languages(docs.union(odd))
     assert kept.columns == docs.columns
     assert kept.where("doc_id < 0").count() == 0
