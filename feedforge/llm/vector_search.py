@@ -2,8 +2,11 @@
 
 Vectors are dealt into blocks and each block into cells: every component is quantised to sixteen levels. A
 scan over the cells bounds each vector's score. Exact vectors are then read in the order of those
-bounds until no unread vector can reach the k-th score. Blocks of queries meet blocks of vectors, so
-neither side is held whole anywhere, and each meeting returns at most k rows a query.
+bounds until no unread vector can reach the k-th score.
+
+The queries are written to the shared folder once, in small blocks. Each task goes through all of them for every
+block of vectors that it scans. So vectors never move, neither side is held whole anywhere, and
+only the k best of each block are shuffled.
 """
 
 from __future__ import annotations
@@ -12,42 +15,38 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as stored
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge import storage
+
 LEVELS = 16
 SCALE = 1024
 #: Vectors and queries in a block.
-BLOCK, QUERY_BLOCK = 4096, 512
+BLOCK, QUERY_BLOCK = 1 << 14, 512
 #: Largest size of a scaled component; up to 2,000 dimensions, scores then fit 64 bits.
 MOST = 1 << 26
+_QUERIES = pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("data", pa.binary())])
 
 
-def scaled_blocks(vectors: DataFrame) -> DataFrame:
-    """``size, ids, data``: blocks of vectors of one length, components as ``floor(1024 * x)`` in 64-bit integers.
+def scaled_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and components, as ``floor(1024 * x)``, of up to ``most`` vectors of one length at a time.
 
-    Vectors that are null, empty or hold null, non-finite or too large components (from 65,536 on) are left
-    out, and so are rows without vec_id.
+    Vectors that hold null, non-finite or too large components (from 65,536 on) are left out.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                lengths = part.column(1).value_lengths().to_numpy()
-                values = part.column(1).flatten().to_numpy(zero_copy_only=False)
-                starts = np.concatenate(([0], np.cumsum(lengths)))
-                for size in np.unique(lengths):
-                    rows = np.flatnonzero(lengths == size)
-                    whole = np.floor(SCALE * values[starts[rows][:, None] + np.arange(size)])
-                    good = (np.abs(whole) <= MOST).all(axis=1)
-                    ids = part.column(0).to_numpy()[rows[good]]
-                    if len(ids):
-                        data = {"size": [int(size)], "ids": [ids.tobytes()], "data": [whole[good].astype(np.int64).tobytes()]}
-                        yield pa.RecordBatch.from_pydict(data, pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("data", pa.binary())]))
-
-    filled = vectors.where("vec_id is not null and size(embedding) > 0")
-    return filled.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).mapInArrow(run, "size int, ids binary, data binary")
+    for batch in batches:
+        for at in range(0, batch.num_rows, most):
+            part = batch.slice(at, most)
+            lengths = part.column(1).value_lengths().to_numpy()
+            values = part.column(1).flatten().to_numpy(zero_copy_only=False)
+            starts = np.concatenate(([0], np.cumsum(lengths)))
+            for size in np.unique(lengths):
+                rows = np.flatnonzero(lengths == size)
+                whole = np.floor(SCALE * values[starts[rows][:, None] + np.arange(size)])
+                good = (np.abs(whole) <= MOST).all(axis=1)
+                if good.any():
+                    yield part.column(0).to_numpy()[rows[good]], whole[good].astype(np.int64)
 
 
 class Cells:
@@ -88,27 +87,36 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
 
     ``vectors`` has vec_id and embedding; ``queries`` tells which rows are queries. Equal scores rank by
     smaller vec_id. Only vectors of equal length are compared. Fewer than ``k`` other vectors give
-    as many rows. Repeated vec_ids are ranked once for each row.
+    as many rows. Repeated vec_ids are ranked once for each row. Rows without vec_id and null or empty
+    vectors take no part.
     """
-    asked = vectors.where(queries)
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    dealt = asked.repartition(blocks, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    sought = scaled_blocks(dealt).select("size", F.col("ids").alias("query_ids"), F.col("data").alias("queries"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                data, wanted = (np.frombuffer(row[name], np.int64).reshape(-1, row["size"]) for name in ("data", "queries"))
-                bounds = Cells(data).highest_scores(wanted)
+    filled = vectors.where("vec_id is not null and size(embedding) > 0")
+    columns = F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")
+    asked = filled.where(queries).select(*columns)
+    folder = storage.new_run_dir(vectors.sparkSession, "queries") + "/blocks"
+    block, query_block = BLOCK, QUERY_BLOCK
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data in scaled_blocks(batches, query_block):
+            yield pa.RecordBatch.from_pydict({"size": [data.shape[1]], "ids": [ids.tobytes()], "data": [data.tobytes()]}, _QUERIES)
+
+    asked.repartition(asked.count() // BLOCK + 1).mapInArrow(pack, "size int, ids binary, data binary").write.parquet(folder)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, place = storage.filesystem(folder)
+        written = stored.dataset(place, schema=_QUERIES, format="parquet", filesystem=files)
+        for ids, data in scaled_blocks(batches, block):
+            cells = Cells(data)
+            same_size = stored.field("size") == data.shape[1]
+            for row in (row for rows in written.to_batches(filter=same_size, batch_size=1, batch_readahead=1, fragment_readahead=1) for row in rows.to_pylist()):
+                query_ids, wanted = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["data"], np.int64).reshape(-1, row["size"])
+                bounds = cells.highest_scores(wanted)
                 found = [(own, *nearest(q, own, data, ids, b, k)) for own, q, b in zip(query_ids, wanted, bounds) if (ids != own).any()]
                 if found:
                     own = np.repeat([x[0] for x in found], [len(x[1]) for x in found])
-                    columns = own, np.concatenate([x[1] for x in found]), np.concatenate([x[2] for x in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+                    best = own, np.concatenate([x[1] for x in found]), np.concatenate([x[2] for x in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
 
-    best = scaled_blocks(vectors).join(sought, "size").select("size", "ids", "data", "query_ids", "queries")
-    found = best.repartition(F.xxhash64("ids", "query_ids")).mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+    found = filled.select(*columns).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
