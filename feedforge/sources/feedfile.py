@@ -89,14 +89,13 @@ def read_back_feed(spark: SparkSession, path: str, ddl_text: str, dialect: Diale
     return reader.option("nullValue", None).csv(path)
 
 
-def read_compat_parts(spark: SparkSession, paths, schema: T.StructType, delimiter: str = "|") -> DataFrame:
-    """Typed rows of headerless old-dialect parts, with the file each came from.
+def read_staged_parts(spark: SparkSession, paths, schema: T.StructType, delimiter: str = "|") -> DataFrame:
+    """Typed rows of headerless old-dialect parts whose inner quotes are doubled, with the file each came from.
 
-    The old dialect puts a 0x00 byte before each inner quote, which the reader takes as its
-    escape character. Its text cannot be recovered exactly (values were trimmed).
+    The original text cannot be recovered exactly (values were trimmed).
     """
     opts = Dialect.compat(delimiter).reader_options()
-    opts["mode"] = "PERMISSIVE"
+    opts |= {"mode": "PERMISSIVE", "escape": '"'}
     return (
         spark.read.schema(schema).options(**opts).csv(list(paths))
         .withColumn("part_path", F.col("_metadata.file_path"))
