@@ -3,9 +3,11 @@
 A small network predicts every word from the two words on either side, as if it were masked. A document's
 score is the sum of the log-probabilities that its words get. Words are classed: frequent ones stand for
 themselves, others share a class with words of like endings. The network predicts a class in two
-steps, first its group and then the class in the group, which keeps both layers small.
+steps, first its group and then the class in the group, which keeps both layers small. The probability of a
+word is that of its class times the word's share of the class, which word counts give.
 
-Class counts come from all documents. Training starts on a bounded sample, which gives all tasks the same
+Word counts come from all documents. They grow with the corpus, so those of rare words stay in a table that
+the words of the documents are joined to by hash. Training starts on a bounded sample, which gives all tasks the same
 first weights; then each task trains on every document of its partition, and the weights are
 averaged by the number of words behind them.
 """
@@ -16,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.common import raw_texts, sampled, slices
+from feedforge.llm.common import raw_texts, sampled, saved, slices
 from feedforge.llm.substrings import word_bounds, word_hashes
 
 GROUPS, GROUP = 32, 32
@@ -36,29 +39,53 @@ RATE = 0.1
 _SHAPES = {"near": (len(OFFSETS), CLASSES, WIDTH), "group": (WIDTH + 1, GROUPS), "inner": (GROUPS, WIDTH + 1, GROUP)}
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all documents."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, ending, count``: how often all documents together have each word, by its hash, and its class if it is rare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = np.frombuffer(b"\n".join(raw_texts(batch.column(0))), np.uint8)
-            words, counts = np.unique(word_hashes(data, *word_bounds(data)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
+            starts, ends = word_bounds(data)
+            words, first, counts = np.unique(word_hashes(data, starts, ends), return_index=True, return_counts=True)
+            columns = words.view(np.int64), ending_classes(data, starts[first], ends[first]), counts
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "ending", "count"])
 
-    counts = docs.select("text").mapInArrow(run, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    counts = docs.select("text").mapInArrow(run, "word bigint, ending bigint, count bigint")
+    return counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most frequent words."""
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
     return np.sort(np.array([row.word for row in top], np.int64).view(np.uint64))
 
 
+def rare_shares(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``word, share``: the log of each rare word's share of all words in its class."""
+    rare = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist()))
+    totals = rare.groupBy("ending").agg(F.sum("count").alias("total"))
+    return rare.join(F.broadcast(totals), "ending").select("word", F.log(F.col("count") / F.col("total")).alias("share"))
+
+
+def ending_classes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Classes of the words as rare ones."""
+    ending = np.zeros(len(starts), np.uint32)
+    for back in (1, 2, 3):
+        ending = ending * np.uint32(257) + np.where(ends - back >= starts, data[ends - back], 0).astype(np.uint32)
+    return 1 + FREQUENT + ((ending * np.uint32(2654435761)) >> np.uint32(24)).astype(np.int64)
+
+
 def classed(texts: list[bytes], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all words, with two zeros before each text and after the last; and where each text begins."""
+    return _classed_words(texts, frequent)[:2]
+
+
+def _classed_words(texts: list[bytes], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``classed`` returns, and the hashes of all words."""
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     starts, ends = word_bounds(data)
     words = word_hashes(data, starts, ends)
-    ending = np.zeros(len(words), np.uint32)
-    for back in (1, 2, 3):
-        ending = ending * np.uint32(257) + np.where(ends - back >= starts, data[ends - back], 0).astype(np.uint32)
-    classes = 1 + FREQUENT + ((ending * np.uint32(2654435761)) >> np.uint32(24)).astype(np.int64)
+    classes = ending_classes(data, starts, ends)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         classes = np.where(frequent[at] == words, 1 + at, classes)
@@ -66,7 +93,7 @@ def classed(texts: list[bytes], frequent: np.ndarray) -> tuple[np.ndarray, np.nd
     begins = np.concatenate(([0], upto)) + 2 * np.arange(1, len(texts) + 2)
     padded = np.zeros(len(words) + 2 * len(texts) + 2, np.int64)
     padded[np.arange(len(words)) + np.repeat(begins[:-1] - np.concatenate(([0], upto[:-1])), np.diff(upto, prepend=0))] = classes
-    return padded, begins
+    return padded, begins, words
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -175,25 +202,49 @@ def train_network(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _rare_words(words: np.ndarray, classes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct rare words: the text, the word's hash, and how often the text has it."""
+    rare = np.flatnonzero(classes > FREQUENT)
+    words, owners = words[rare], owners[rare]
+    order = np.lexsort((words, owners))
+    words, owners = words[order], owners[order]
+    first = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (owners[1:] != owners[:-1])))[: len(words)])
+    return owners[first], words[first], np.diff(first, append=len(words))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` of every row, by a network trained on the same documents.
 
     ``log_likelihood`` sums the log-probability of each word given the words beside it; ``per_word`` is its mean.
     A text without words, null among them, has the sum 0 and a null mean.
     """
-    frequent = frequent_words(docs)
+    counts = saved(word_counts(docs))
+    frequent = frequent_words(counts)
     weights = train_network(docs, frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
+        """A record of each text with the score of its classes, and one of each rare word in it with its count."""
+        network, row = Network(weights), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch):
-                classes, begins = classed(raw_texts(part.column(1)), frequent)
+                classes, begins, words = _classed_words(raw_texts(part.column(1)), frequent)
                 places = _places(begins)
                 sums = np.concatenate(([0.0], np.cumsum(network.log_probabilities(classes, places))))
                 ends = np.searchsorted(places, begins)
-                columns = [part.column(0), pa.array(np.diff(ends)), pa.array(np.diff(sums[ends]))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, n_words bigint, log_likelihood double")
+                rows = row + np.arange(part.num_rows)
+                row += part.num_rows
+                # A text's own record has no word to be joined by; its number spreads such records over the tasks.
+                columns = [pa.array(rows), pa.array(rows), part.column(0), pa.array(np.diff(ends)), pa.array(np.diff(sums[ends]))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+                owners, rare, times = _rare_words(words, classes[places], np.repeat(rows, np.diff(ends)))
+                nothing = pa.nulls(len(rare), pa.int64())
+                columns = [pa.array(owners), pa.array(rare.view(np.int64)), nothing, nothing, pa.array(times.astype(float))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["row", "word", "doc_id", "n_words", "amount"]
+    records = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "row bigint, word bigint, doc_id bigint, n_words bigint, amount double")
+    joined = records.join(rare_shares(counts, frequent), "word", "left")
+    part = F.when(F.col("n_words").isNull(), F.col("amount") * F.col("share")).otherwise(F.col("amount"))
+    scored = joined.select("row", "doc_id", "n_words", part.alias("part")).groupBy("row")
+    scored = scored.agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("part").alias("log_likelihood")).drop("row")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

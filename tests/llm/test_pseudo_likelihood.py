@@ -27,5 +27,14 @@ def test_ordered_text_scores_higher(spark):
     assert abs(rows[0].log_likelihood - rows[0].n_words * rows[0].per_word) < 1e-6
 
 
+def test_rare_words_count_by_their_own_frequency(spark):
+    # Invented words: all end alike, so they share a class once 800 more frequent words stand for themselves.
+    frequent = [f"w{i}" for i in range(800)]
+    texts = [" ".join(frequent)] * 40 + ["so station"] * 20 + ["so xqzvation"]
+    rows = score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(3)).collect()
+    scores = {r.doc_id: r.log_likelihood for r in rows}
+    assert len(rows) == 61 and abs(scores[40] - scores[60] - np.log(20)) < 1e-6
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
