@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +46,10 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence texts, and the notices by which documents commonly declare a licence.
+_ISC = f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{_ISC_WARRANTY}"
+_0BSD = f"{_ISC_GRANT}.\n\n{_ISC_WARRANTY}"
+
+#: Short licence texts, and the notices by which documents commonly declare a licence.
 KNOWN = [
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n\n" + _MIT_GRANT),
@@ -51,8 +57,12 @@ KNOWN = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{_ISC_WARRANTY}"),
-    ("0BSD", f"{_ISC_GRANT}.\n\n{_ISC_WARRANTY}"),
+    ("ISC", _ISC),
+    ("ISC", "ISC License\n\n" + _ISC),
+    ("ISC", "The ISC License\n\n" + _ISC),
+    ("0BSD", _0BSD),
+    ("0BSD", "BSD Zero Clause License\n\n" + _0BSD),
+    ("0BSD", "Zero-Clause BSD\n\n" + _0BSD),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -75,9 +85,16 @@ def canonical(text: Column) -> Column:
     return text
 
 
+def whole_licenses() -> list[tuple[str, str]]:
+    """Name and text of the common longer licences, from ``license_texts.jsonl``: each text alone and below each of its titles."""
+    lines = files("feedforge.llm").joinpath("license_texts.jsonl").read_text("utf-8").splitlines()
+    entries = [json.loads(line) for line in lines]
+    return [(entry["license_id"], title + entry["text"]) for entry in entries for title in ["", *(f"{title}\n\n" for title in entry["titles"])]]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id, license_text`` of the licences that this module knows."""
-    return spark.createDataFrame(KNOWN, "license_id string, license_text string")
+    return spark.createDataFrame(KNOWN + whole_licenses(), "license_id string, license_text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Licence texts and notices, as whole documents and as lines."""
 
-from feedforge.llm.licenses import KNOWN, known_licenses, scan_licenses
+from feedforge.llm.licenses import KNOWN, known_licenses, scan_licenses, whole_licenses
 
 
 def test_variants_are_found(spark):
@@ -27,6 +27,15 @@ def test_every_known_text_is_found_whole(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(KNOWN)}
 
 
+def test_long_licenses_are_found_whole(spark):
+    texts = whole_licenses()
+    names = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense"}
+    assert names <= {name for name, _ in texts}
+    table = spark.createDataFrame([(i, "Copyright (c) 2020 Someone\n\n" + text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    found = [(r.doc_id, r.license_id) for r in scan_licenses(table, known_licenses(spark)).where("whole_text").collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_runs_no_python_on_executors(spark):
     table = spark.range(3).selectExpr("id as doc_id", "'x' as text")
     plan = scan_licenses(table, spark.sql("select 'a' as license_id, 'b' as license_text"))._jdf.queryExecution().executedPlan().toString()
