@@ -72,13 +72,19 @@ KNOWN = [
 ]
 
 
-#: How texts begin that have a copyright line first: "Copyright", "(c)", or a year after the sign.
-COPYRIGHT_BEGINS = ["co", "c", "0"]
+#: How texts begin that have a copyright line first: "Copyright", "(c)", the sign, or "All rights reserved".
+COPYRIGHT_BEGINS = ["co", "c", "©", "al"]
+#: Lines that say who holds the rights. A name counts only after "Copyright (c)" or the sign: licences have
+#: lines that begin with the word "copyright", and items called (c).
+COPYRIGHT_LINES = (
+    r"(?m)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©)?\s*[\d<\[]|(?:copyright[ \t]*(?:\(c\)|©)|©)[ \t]*\S).*$"
+    r"|^\W*all rights reserved\W*$"
+)
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words joined by single spaces, without copyright lines and with one spelling for each word."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)\s*(\(c\)|©)?\s*(\d|<|\[).*$", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINES, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(usual))
@@ -116,8 +122,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _beginning(text: Column) -> Column:
-    """The first two letters of the first word, which no spelling changes; a digit stands for any number.
+    """The first two letters of the first word, which no spelling changes; a digit stands for any number,
+    and a copyright sign before the first word for itself.
 
     A text that begins otherwise than every known one can't equal one, so it needs no digest.
     """
-    return F.regexp_replace(F.lower(F.left(F.regexp_extract(text, r"[\p{L}\p{N}]+", 0), F.lit(2))), r"^\p{N}.*", "0")
+    return F.regexp_replace(F.lower(F.left(F.regexp_extract(text, r"©|[\p{L}\p{N}]+", 0), F.lit(2))), r"^\p{N}.*", "0")

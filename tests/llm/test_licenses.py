@@ -21,6 +21,15 @@ def test_variants_are_found(spark):
     }
 
 
+def test_holders_without_a_year(spark):
+    mit = KNOWN[0][1]
+    heads = ["Copyright (c) Microsoft Corporation.", "© Some Holder", "Copyright © Some Holder\nAll rights reserved.", "All rights reserved.\n\nCopyright (c) 2020 Someone",
+             "MIT License\n\nCopyright (c) Some Holder. All rights reserved."]
+    docs = [(i, f"{head}\n\n{mit}") for i, head in enumerate(heads)] + [(-1, f"(c) You must keep this.\n{mit}"), (-2, f"All rights reserved by them.\n{mit}")]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id bigint, text string"), known_licenses(spark)).where("whole_text")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(i, "MIT") for i in range(len(heads))]
+
+
 def test_every_known_text_is_found_whole(spark):
     table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(KNOWN)], "doc_id bigint, text string")
     found = {(r.doc_id, r.license_id) for r in scan_licenses(table, known_licenses(spark)).where("whole_text").collect()}
