@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.common import raw_texts, sampled, saved, slices
+from feedforge.llm.common import raw_texts, saved, slices
 
-#: Labelled documents that the text model is fitted on, at most.
-SAMPLE_DOCS = 4000
+#: Labelled documents of each language that the text model is fitted on, about; all of them where there are fewer.
+LANGUAGE_DOCS = 1000
 UNKNOWN = "und"
 #: Pages of weight that the wider level adds to the counts of a host or an address suffix.
 PRIOR_PAGES = 5.0
@@ -35,21 +35,39 @@ def grams(text: np.ndarray) -> np.ndarray:
     return ((window * np.uint32(2654435761)) >> np.uint32(32 - _BITS)).astype(np.int64)
 
 
-def fit_languages(docs: DataFrame, most: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of each 4-gram, from the labels ``lang`` of up to ``most`` documents.
+def fit_languages(docs: DataFrame, most: int = LANGUAGE_DOCS) -> tuple[list[str], np.ndarray]:
+    """Languages and their log-probabilities of each 4-gram, from the labels ``lang`` of about ``most`` documents each.
 
-    The last language is ``und``, in which every 4-gram is equally likely.
+    Every label in the table is a language, however rare. The last language is ``und``, in which every 4-gram
+    is equally likely.
     """
-    rows = sampled(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), most).select("lang", "text").collect()
-    languages = sorted({row.lang for row in rows})
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     counts = np.full((len(languages), 1 << _BITS), 0.05)
-    for i, language in enumerate(languages):
-        text = "\n".join(row.text for row in rows if row.lang == language).lower().encode()
-        counts[i] += np.bincount(grams(np.frombuffer(text, np.uint8)), minlength=1 << _BITS)
+    if languages:
+        shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, most / sizes[lang]))))
+        chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
+        found = chosen.select("lang", "text").mapInArrow(_count_grams, "lang string, gram bigint, count bigint")
+        found = found.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
+        at = np.searchsorted(languages, found["lang"].to_pylist()) if found.num_rows else np.zeros(0, np.int64)
+        counts[at, found["gram"].to_numpy()] += found["count"].to_numpy()
     table = np.log(counts / counts.sum(axis=1, keepdims=True))
     return [*languages, UNKNOWN], np.vstack([table, np.full(1 << _BITS, -_BITS * np.log(2))]).astype(np.float32)
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts of each language have each 4-gram."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for language, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
+            found = grams(np.frombuffer(text.decode(errors="replace").lower().encode(), np.uint8))
+            np.add.at(counts.setdefault(language, np.zeros(1 << _BITS, np.int64)), found, 1)
+    for language, count in counts.items():
+        seen = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(count[seen])], ["lang", "gram", "count"])
+
+
 def text_evidence(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     """Log-likelihood of each text in each language, less that of its best one."""
     found = np.zeros((len(texts), len(table)))

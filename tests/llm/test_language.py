@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedforge.llm.language import fit_languages, identify_languages, keep_known_languages
+from feedforge.llm.language import fit_languages, identify_languages, keep_known_languages, text_evidence
 
 
 def test_held_out_accuracy(spark, sf):
@@ -28,6 +28,14 @@ def test_context_decides_ambiguous_text(spark):
     assert sorted(x for x in found if x[0] >= 100) == [(100, "de"), (100, "de"), (101, "en"), (102, "de"), (103, "und"), (104, "und")]
 
 
+def test_rare_languages_are_known(spark):
+    docs = [(i, "en", "the and of the people") for i in range(3000)] + [(9000 + i, "nl", "het een van de mensen") for i in range(2)]
+    languages, table = fit_languages(spark.createDataFrame(docs, "doc_id bigint, lang string, text string"), 20)
+    assert languages == ["en", "nl", "und"]
+    evidence = text_evidence([b"het een van de mensen", b"the and of the people"], table)
+    assert evidence.argmax(axis=1).tolist() == [1, 0]
+
+
 def test_filter_keeps_columns_and_prose(spark, sf):
     docs = spark.read.parquet(os.path.join(sf, "documents.parquet"))
     # Without a label: a labelled text would be taken as an example of its language.
