@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge import storage
@@ -81,14 +81,19 @@ def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(table(spark, tables_dir, "documents"))
 
 
+def declared_language(html: Column) -> Column:
+    """The language that a page's first ``<html>`` tag outside comments declares, wherever the tag stands; else the empty string."""
+    tag = F.regexp_extract(F.regexp_replace(html, r"(?s)<!--.*?-->", " "), r"(?i)<html\b[^>]*", 0)
+    return F.regexp_extract(tag, r"(?i)\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
+
+
 def page_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each web page, from its text, its markup and its address."""
     pages = table(spark, tables_dir, "pages").withColumn("id", F.col("page_id"))
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
-    declared = F.regexp_extract("html", r"(?is)^.{0,500}?<html[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
     host = F.regexp_extract("url", r"^[A-Za-z]+://(?:[^/@]*@)?([^/:?#]+)", 1)
     model = fit_languages(table(spark, tables_dir, "documents"))
-    return identify_languages(pages, model, text, declared, host).withColumnRenamed("id", "page_id")
+    return identify_languages(pages, model, text, declared_language(F.col("html")), host).withColumnRenamed("id", "page_id")
 
 
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedforge.llm.jobs import declared_language
 from feedforge.llm.language import fit_languages, identify_languages, keep_known_languages, text_evidence
 
 
@@ -36,6 +37,13 @@ def test_rare_languages_are_known(spark):
     assert evidence.argmax(axis=1).tolist() == [1, 0]
 
 
+def test_declaration_after_a_long_beginning(spark):
+    comment = "<!-- " + "made for <html lang='fr'> pages " * 40 + "-->"
+    pages = [f"<!DOCTYPE html>\n{comment}\n<html class='a' lang=\"de-AT\">", " " * 900 + "<HTML LANG=en>", "<html><p>a</p><html lang='es'>", "<p lang='it'>", None]
+    table = spark.createDataFrame([*enumerate(pages)], "id int, html string")
+    assert [r[0] for r in table.orderBy("id").select(declared_language(F.col("html"))).collect()] == ["de-AT", "en", "", "", None]
+
+
 def test_filter_keeps_columns_and_prose(spark, sf):
     docs = spark.read.parquet(os.path.join(sf, "documents.parquet"))
     # Without a label: a labelled text would be taken as an example of its language.
