@@ -1,11 +1,9 @@
-"""Passages that repeat across documents, by relative Lempel-Ziv parsing.
-
-The reference of a document is every document with a smaller doc_id. Its indexed blocks are the
-13-word windows that more than one document may hold, dealt over the cluster by hash and each known by
-the first document that has it. A document is factored greedily: a factor starts at the first word whose
-window is in the index for an earlier document and runs on while the next windows are, so it is as
-long as the reference allows. Windows that straddle two factors are looked up like any other, which
-closes the gaps that greedy factors leave at their boundaries.
+"""Passages that repeat across documents, by lookup of their 13-word windows.
+
+A document is compared with every document that has a smaller doc_id. The index holds the 13-word windows
+that more than one document may hold, dealt over the cluster by hash and each known by the first document
+that has it. Every window of a document is looked up, and those that an earlier document has are merged
+into passages; neighbouring windows of a passage may come from different documents.
 
 Only windows that can repeat are indexed. Each window is represented by the smallest of its 7-word
 hashes, which equal windows share and neighbouring windows mostly have in common. A bitmap of the
