@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from feedforge import storage
 from feedforge.jobs.common import table
 from feedforge.llm.bpe import encode_documents, read_vocabulary
+from feedforge.llm.fill_middle import fill_in_middle, restored
 from feedforge.llm.language import fit_languages, identify_languages
 from feedforge.llm.licenses import known_licenses, scan_licenses
 from feedforge.llm.mixing import mix
 from feedforge.llm.pseudo_likelihood import score_documents
+from feedforge.llm.quality import MEASURES, fit_references, judge_quality
 from feedforge.llm.simhash import near_duplicates
 from feedforge.llm.substrings import cut_repeats
 from feedforge.llm.token_files import read_token_files, write_token_files
@@ -99,3 +101,18 @@ def page_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts that the rules use."""
+    docs = table(spark, tables_dir, "documents")
+    return judge_quality(docs, fit_references(docs)).select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def fill_middle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the new text and of the text rebuilt from it."""
+    made = fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digests = {"output_sha256": F.col("text"), "restored_sha256": restored(F.col("text"), F.col("form"))}
+    return made.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *(F.sha2(c.cast("binary"), 256).alias(name) for name, c in digests.items())
+    )
