@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedforge.llm.common import free_name, raw_texts, slices
+from feedforge.llm.common import raw_texts, slices
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -125,16 +125,18 @@ def chunk_encoder(vocabulary: str) -> ChunkEncoder:
     return _encoders[vocabulary]
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = False, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the content of a tokenizer file. Null text counts as empty and has no ids. With
-    ``decode``, ``decoded`` holds the text that the ids stand for. Columns of these names are replaced.
+    ``decode``, ``decoded`` holds the text that the ids stand for. Columns of these names are replaced. Without
+    ``keep_text`` the text is left out of the result.
     """
     new = ["ids", "decoded"] if decode else ["ids"]
-    kept = [field for field in docs.schema.fields if field.name.lower() not in new]
-    types = T.StructType([*kept, *(T.StructField(name, kind()) for name, kind in zip(new, (T.BinaryType, T.StringType)))])
-    place = free_name(docs, "text_to_encode")
+    sent = [field for field in docs.schema.fields if field.name.lower() not in new]
+    place = [field.name.lower() for field in sent].index("text")
+    kept = [i for i in range(len(sent)) if keep_text or i != place]
+    types = T.StructType([*(sent[i] for i in kept), *(T.StructField(name, kind()) for name, kind in zip(new, (T.BinaryType, T.StringType)))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(vocabulary)
@@ -144,6 +146,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = False) ->
                 made = [pa.array([x.tobytes() for x in ids], pa.binary())]
                 if decode:
                     made.append(pa.array([decoded(x, encoder.using) for x in ids], pa.string()))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], types.names)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *made], types.names)
 
-    return docs.select(*(field.name for field in kept), F.col("text").alias(place)).mapInArrow(run, types)
+    return docs.select(*(F.col(f"`{field.name}`") for field in sent)).mapInArrow(run, types)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge import storage
@@ -15,9 +15,10 @@ STEP = 256
 
 
 def slices(batch: pa.RecordBatch, step: int = STEP) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of ``step`` rows."""
+    """The batch in pieces of ``step`` rows. Memory that earlier pieces left unused goes back to the system after the last."""
     for at in range(0, batch.num_rows, step):
         yield batch.slice(at, step)
+    pa.default_memory_pool().release_unused()
 
 
 def raw_texts(column: pa.Array) -> list[bytes]:
@@ -33,6 +34,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def language_of(label: Column) -> Column:
+    """The language that a label names: "en" for "en", "EN" and "en-GB"; the empty string for null and for anything else."""
+    return F.coalesce(F.lower(F.regexp_extract(label, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1)), F.lit(""))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` is called that."""
     taken = {column.lower() for column in df.columns}

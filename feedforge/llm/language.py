@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.common import raw_texts, saved, slices
+from feedforge.llm.common import free_name, language_of, raw_texts, saved, slices
 
 #: Labelled documents of each language that the text model is fitted on, about; all of them where there are fewer.
 LANGUAGE_DOCS = 1000
@@ -38,10 +38,10 @@ def grams(text: np.ndarray) -> np.ndarray:
 def fit_languages(docs: DataFrame, most: int = LANGUAGE_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities of each 4-gram, from the labels ``lang`` of about ``most`` documents each.
 
-    Every label in the table is a language, however rare. The last language is ``und``, in which every 4-gram
+    Every language that a label names counts, however rare; "en-US" and "EN" are "en". The last language is ``und``, in which every 4-gram
     is equally likely.
     """
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    labelled = docs.select("doc_id", language_of(F.col("lang")).alias("lang"), "text").where("lang <> '' and text is not null")
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     counts = np.full((len(languages), 1 << _BITS), 0.05)
@@ -148,11 +148,12 @@ def _log_share(said_in: dict, declared: str | None, i: int, languages: list[str]
 def keep_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without documents in no known language; ``lang`` becomes the identified one.
 
-    The documents' own ``lang`` serves as labels and as declared language, ``source`` as host. Rows without
-    doc_id have nothing to be found by and go.
+    The documents' own ``lang`` serves as labels and as declared language, ``source`` as host. A row is found again by
+    the hash of these, its text and its doc_id, any of which may be null or repeated.
     """
-    rows = docs.where("doc_id is not null").withColumn("id", F.col("doc_id").cast("bigint"))
-    found = identify_languages(rows, fit_languages(docs), F.col("text"), F.col("lang"), F.col("source"))
-    kept = found.where((F.col("language") != UNKNOWN) & (F.col("confidence") >= least)).select(F.col("id").alias("doc_id"), F.col("language").alias("found"))
-    joined = docs.join(kept.dropDuplicates(["doc_id"]), "doc_id")
-    return joined.select(*(F.col("found").alias("lang") if name == "lang" else docs[name] for name in docs.columns))
+    key, new = free_name(docs, "row_key"), free_name(docs, "found")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text", "lang", "source"))
+    found = identify_languages(rows.select(F.col(key).alias("id"), "text", "lang", "source"), fit_languages(docs), F.col("text"), F.col("lang"), F.col("source"))
+    kept = found.where((F.col("language") != UNKNOWN) & (F.col("confidence") >= least)).select(F.col("id").alias(key), F.col("language").alias(new))
+    joined = rows.join(kept.dropDuplicates([key]), key)
+    return joined.select(*(F.col(new).alias(name) if name == "lang" else F.col(f"`{name}`") for name in docs.columns))

@@ -69,16 +69,22 @@ KNOWN = [
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
 ]
 
+#: Further licences that source files name in a line "SPDX-License-Identifier: ...".
+SPDX_IDS = """0BSD AGPL-3.0-only AGPL-3.0-or-later BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 EPL-2.0 GPL-2.0-only
+GPL-2.0-or-later GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later MPL-2.0 Unlicense Zlib""".split()
 
-#: How texts begin that have a copyright line first: "Copyright", "(c)", the sign, or "All rights reserved".
-COPYRIGHT_BEGINS = ["co", "c", "©", "al"]
+
+#: How texts begin that have a copyright line first: "Copyright", "(c)", the sign, "All rights reserved" or "Portions copyright".
+COPYRIGHT_BEGINS = ["co", "c", "©", "al", "po"]
 #: Lines that say who holds the rights. A name counts only after "Copyright (c)" or the sign: licences have
 #: lines that begin with the word "copyright", and items called (c).
 COPYRIGHT_LINES = (
-    r"(?m)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©)?\s*[\d<\[]|(?:copyright[ \t]*(?:\(c\)|©)|©)[ \t]*\S).*$"
-    r"|^\W*all rights reserved\W*$"
+    r"(?m)^(?:(?!\(c\)|©)[^\w\n])*+(?:portions[ \t]+)?"
+    r"(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©)?[ \t]*[\d<\[]|(?:copyright[ \t]*(?:\(c\)|©)|©)[ \t]*\S).*$"
+    r"|^[^\w\n]*+all rights reserved[^\w\n]*+$"
 )
 
 
@@ -100,7 +106,8 @@ def whole_licenses() -> list[tuple[str, str]]:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id, license_text`` of the licences that this module knows."""
-    return spark.createDataFrame(KNOWN + whole_licenses(), "license_id string, license_text string")
+    named = [(name, f"SPDX-License-Identifier: {name}") for name in SPDX_IDS]
+    return spark.createDataFrame(KNOWN + named + whole_licenses(), "license_id string, license_text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -110,7 +117,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     of a known text; ``lines`` counts such lines. Documents without a match, null texts among them, have no
     row; rows that share a doc_id count together. Texts in ``known`` without words match nothing.
     """
-    begins = [row[0] for row in known.select(_beginning(F.col("license_text"))).distinct().collect()]
+    texts = F.explode(F.array("license_text", canonical(F.col("license_text"))))  # a copyright line may be missing in a document
+    begins = [row[0] for row in known.select(texts.alias("text")).select(_beginning(F.col("text"))).distinct().collect()]
     digests = known.select("license_id", canonical(F.col("license_text")).alias("text")).where("trim(text) <> ''")
     digests = digests.select("license_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest")).distinct()
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text")))

@@ -35,7 +35,11 @@ def share_out(budget: float, weights: dict, most: dict) -> dict:
 
 
 def leaf_budgets(tokens: dict[tuple, int], weights: dict[tuple, float], budget: float, epochs: int) -> dict[tuple, float]:
-    """Tokens that each leaf gives. ``weights`` has paths from the root, such as ``("web", "en")``; others weigh 1."""
+    """Tokens that each leaf gives. ``weights`` has paths from the root, such as ``("web", "en")``.
+
+    Siblings without any weight share alike. Beside siblings with weights, a node without one gets the share that its
+    tokens have among them all, and the others split the rest.
+    """
     most: dict[tuple, float] = defaultdict(float)
     children = defaultdict(set)
     for leaf, count in tokens.items():
@@ -47,11 +51,20 @@ def leaf_budgets(tokens: dict[tuple, int], weights: dict[tuple, float], budget:
     while todo:
         node = todo.pop()
         below = sorted(children[node])
-        parts |= share_out(parts[node], {k: weights.get(k, 1.0) for k in below}, most)
+        parts |= share_out(parts[node], _sibling_weights(below, weights, most), most)
         todo += below
     return {leaf: parts[leaf] for leaf in tokens}
 
 
+def _sibling_weights(siblings: list[tuple], weights: dict[tuple, float], tokens: dict[tuple, float]) -> dict[tuple, float]:
+    listed = sum(weights[k] for k in siblings if k in weights)
+    if not listed:
+        return {k: weights.get(k, 1.0) for k in siblings}
+    total = sum(tokens[k] for k in siblings) or 1.0
+    rest = sum(tokens[k] for k in siblings if k in weights) / total
+    return {k: rest * weights[k] / listed if k in weights else tokens[k] / total for k in siblings}
+
+
 def mix(
     docs: DataFrame, levels: list[Column], weights: dict[tuple, float], budget_share: float = 1.0, epochs: int = 4, seed: int = 0, tokens: Column | None = None
 ) -> DataFrame:

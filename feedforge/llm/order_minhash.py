@@ -23,6 +23,8 @@ SLOTS = 64
 TUPLE = 2
 _KMER = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a word that are left for a position beside the 40 bits of a k-mer's hash.
+_PLACE = np.uint64(24)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -34,14 +36,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def _ranked(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rank, position and content hash of each occurrence-numbered k-mer."""
     window = np.ndarray((len(text) - _KMER + 1,), "<u8", text, strides=(1,))
-    bits = np.uint64(max(24, len(window).bit_length()))
-    packed = np.sort((_mixed(window) >> bits << bits) | np.arange(len(window), dtype=np.uint64))
-    kmer = packed >> bits
+    hashes = _mixed(window) >> _PLACE
+    if len(window) < 1 << int(_PLACE):  # hash and position fit one word, which sorts faster
+        packed = np.sort((hashes << _PLACE) | np.arange(len(window), dtype=np.uint64))
+        kmer, position = packed >> _PLACE, packed & ((np.uint64(1) << _PLACE) - np.uint64(1))
+    else:
+        position = np.argsort(hashes, kind="stable")
+        kmer = hashes[position]
     new = np.concatenate(([True], kmer[1:] != kmer[:-1]))
     index = np.arange(len(kmer))
     occurrence = index - np.maximum.accumulate(np.where(new, index, 0))
     rank = _mixed(kmer + occurrence.astype(np.uint64) * _MIX)
-    return rank, packed & ((np.uint64(1) << bits) - np.uint64(1)), kmer
+    return rank, position, kmer
 
 
 def order_minhash(text: bytes) -> bytes:

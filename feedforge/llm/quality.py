@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedforge.llm.common import raw_texts, slices
+from feedforge.llm.common import language_of, raw_texts, slices
 
 SYMBOLS = b"#*$%&|<>"
 #: Words in a window whose repetition inside a text counts, and words that a text needs.
@@ -88,8 +88,7 @@ def fit_references(docs: DataFrame, common: int = COMMON) -> dict[str, tuple[np.
     Only labels that begin with two or three letters count ("en-GB" is "en"), so there are at most 18,252 languages
     whatever the table holds. Words are counted without case and punctuation.
     """
-    language = F.lower(F.regexp_extract("lang", r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1))
-    labelled = docs.select(language.alias("lang"), "text").where("lang <> '' and text is not null")
+    labelled = docs.select(language_of(F.col("lang")).alias("lang"), "text").where("lang <> '' and text is not null")
     counts = labelled.mapInArrow(_count, "lang string, word string, kind int, n bigint").groupBy("lang", "word", "kind").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.col("kind").asc_nulls_last(), F.desc("n"), "word")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= common + KINDS + 1)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.llm.common import raw_texts, saved, slices
+from feedforge.llm.common import free_name, raw_texts, saved, slices
 from feedforge.llm.components import connected_components
 
 HASH_SEED = 42
@@ -143,12 +143,16 @@ def spanning_pairs(prints: np.ndarray, most_bits: int) -> np.ndarray:
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows equal in every column count as one. Rows without doc_id stay.
+    Where a doc_id occurs twice, its rows are told apart by their texts; then the smallest hash of doc_id and text
+    stays. Rows that are equal in both count as one. Rows without doc_id stay.
     """
-    found = saved(near_duplicates(docs, shingle, most_bits))
-    kept = docs.join(found.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    known = docs.where("doc_id is not null")
+    repeated = not known.groupBy("doc_id").count().where("count > 1").isEmpty()
+    key = free_name(docs, "row_key")
+    rows = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")) if repeated else F.col("doc_id").cast("bigint"))
+    found = near_duplicates(rows.where("doc_id is not null").select(F.col(key).alias("doc_id"), "text"), shingle, most_bits)
+    gone = found.where("component_id <> doc_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = rows.join(gone, key, "left_anti")
+    if repeated:
+        kept = kept.where("doc_id is not null").dropDuplicates([key]).unionByName(kept.where("doc_id is null"))
+    return kept.select(docs.columns)

@@ -25,15 +25,15 @@ LEVELS = 16
 SCALE = 1024
 #: Vectors and queries in a block.
 BLOCK, QUERY_BLOCK = 1 << 14, 512
-#: Largest size of a scaled component; up to 2,000 dimensions, scores then fit 64 bits.
-MOST = 1 << 26
+#: Scaled components and scores must stay below this to fit 64 bits.
+MOST = 2.0**62
 _QUERIES = pa.schema([("size", pa.int32()), ("ids", pa.binary()), ("data", pa.binary())])
 
 
 def scaled_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and components, as ``floor(1024 * x)``, of up to ``most`` vectors of one length at a time.
 
-    Vectors that hold null, non-finite or too large components (from 65,536 on) are left out.
+    Vectors that hold null or non-finite components are left out. One too large for 64 bits is an error.
     """
     for batch in batches:
         for at in range(0, batch.num_rows, most):
@@ -44,7 +44,9 @@ def scaled_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tupl
             for size in np.unique(lengths):
                 rows = np.flatnonzero(lengths == size)
                 whole = np.floor(SCALE * values[starts[rows][:, None] + np.arange(size)])
-                good = (np.abs(whole) <= MOST).all(axis=1)
+                good = np.isfinite(whole).all(axis=1)
+                if (np.abs(whole[good]) >= MOST).any():
+                    raise OverflowError("a vector's scaled components don't fit 64 bits")
                 if good.any():
                     yield part.column(0).to_numpy()[rows[good]], whole[good].astype(np.int64)
 
@@ -56,13 +58,17 @@ class Cells:
         low, high = vectors.min(axis=0), vectors.max(axis=0)
         self.step = np.maximum((high - low) / LEVELS, 1e-9)
         self.cells = np.minimum((vectors - low) / self.step, LEVELS - 1).astype(np.uint8)
-        self.low = low
+        self.low, self.size = low, np.maximum(np.abs(low), np.abs(high)).astype(float)
 
     def highest_scores(self, queries: np.ndarray) -> np.ndarray:
         """For each query and vector, a score that the exact one doesn't exceed."""
         middle = self.low + (self.cells + 0.5) * self.step
-        scores = queries.astype(float) @ middle.T
-        return scores + (np.abs(queries) @ self.step / 2 * (1 + 1e-9) + 1)[:, None]
+        scores, sizes = queries.astype(float) @ middle.T, np.abs(queries).astype(float)
+        largest = sizes @ self.size
+        if (largest >= MOST).any():
+            raise OverflowError("inner products of these vectors may not fit 64 bits")
+        # Sums of floating-point numbers are off by less than a trillionth of the largest possible one.
+        return scores + (sizes @ self.step / 2 * (1 + 1e-9) + largest * 1e-12 + 1)[:, None]
 
 
 def nearest(query: np.ndarray, own: int, vectors: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

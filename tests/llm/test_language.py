@@ -37,6 +37,18 @@ def test_rare_languages_are_known(spark):
     assert evidence.argmax(axis=1).tolist() == [1, 0]
 
 
+def test_variants_of_a_label_are_one_language(spark):
+    docs = [(i, label, "the and of the people") for i, label in enumerate(["en", "EN", "en-US", " en_GB", "?", "", None])]
+    assert fit_languages(spark.createDataFrame(docs, "doc_id bigint, lang string, text string"))[0] == ["en", "und"]
+
+
+def test_rows_without_or_with_repeated_doc_id_get_their_own_language(spark):
+    texts = {"en": "the and of the people with that", "de": "und nicht der die das mit ein"}
+    docs = [(100 + i, lang, texts[lang], "a.com") for i in range(40) for lang in texts] + [(None, "en", texts["en"], "a.com"), (7, "en", texts["en"], None), (7, "de", texts["de"], None)]
+    kept = keep_known_languages(spark.createDataFrame(docs, "doc_id bigint, lang string, text string, source string"))
+    assert sorted((r.doc_id or 0, r.lang) for r in kept.collect() if (r.doc_id or 0) < 100) == [(0, "en"), (7, "de"), (7, "en")]
+
+
 def test_declaration_after_a_long_beginning(spark):
     comment = "<!-- " + "made for <html lang='fr'> pages " * 40 + "-->"
     pages = [f"<!DOCTYPE html>\n{comment}\n<html class='a' lang=\"de-AT\">", " " * 900 + "<HTML LANG=en>", "<html><p>a</p><html lang='es'>", "<p lang='it'>", None]

@@ -1,5 +1,7 @@
 """Licence texts and notices, as whole documents and as lines."""
 
+import time
+
 from feedforge.llm.licenses import KNOWN, known_licenses, scan_licenses, whole_licenses
 
 
@@ -30,6 +32,24 @@ def test_holders_without_a_year(spark):
     assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(i, "MIT") for i in range(len(heads))]
 
 
+def test_many_blank_lines_take_no_time(spark):
+    table = spark.createDataFrame([(1, "(\n" * 1_000_000 + "Copyright (c) 2020 Someone"), (2, "c" + " \n" * 1_000_000)], "doc_id bigint, text string")
+    begun = time.monotonic()
+    assert scan_licenses(table, known_licenses(spark)).collect() == []
+    assert time.monotonic() - begun < 60
+
+
+def test_headers_and_known_texts_with_a_copyright_line(spark):
+    mit = KNOWN[0][1]
+    docs = [
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file', "# SPDX-License-Identifier: BSD-3-Clause", "// SPDX-License-Identifier: GPL-2.0-only",
+        "Portions Copyright (c) 2020 Someone\n" + mit, "Free for everyone to use.",
+    ]
+    known = known_licenses(spark).union(spark.createDataFrame([("own", "Copyright (c) 2001 Somebody\nFree for everyone to use.")]))
+    found = scan_licenses(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"), known).collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(0, "Apache-2.0"), (1, "BSD-3-Clause"), (2, "GPL-2.0-only"), (3, "MIT"), (4, "own")}
+
+
 def test_every_known_text_is_found_whole(spark):
     table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(KNOWN)], "doc_id bigint, text string")
     found = {(r.doc_id, r.license_id) for r in scan_licenses(table, known_licenses(spark)).where("whole_text").collect()}

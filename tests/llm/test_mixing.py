@@ -8,12 +8,18 @@ from feedforge.llm.mixing import leaf_budgets, mix
 
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000, ("b", "y"): 1000}
-    parts = leaf_budgets(tokens, {("a",): 3.0}, 400, 1)
+    parts = leaf_budgets(tokens, {("a",): 3.0, ("b",): 1.0}, 400, 1)
     assert parts == {("a", "x"): 10, ("a", "y"): 290, ("b", "x"): 50, ("b", "y"): 50}
-    assert leaf_budgets({("a",): 10, ("b",): 100}, {("a",): 9.0}, 100, 2) == {("a",): 20, ("b",): 80}
+    assert leaf_budgets({("a",): 10, ("b",): 100}, {("a",): 9.0, ("b",): 1.0}, 100, 2) == {("a",): 20, ("b",): 80}
     assert sum(leaf_budgets(tokens, {}, 10**9, 2).values()) == 2 * 3010
 
 
+def test_unlisted_siblings_keep_their_share_of_tokens():
+    tokens = {("en",): 10_000, ("de",): 4_000, ("it",): 1_000}
+    parts = leaf_budgets(tokens, {("en",): 0.55, ("de",): 0.15}, 3_000, 4)
+    assert [round(parts[(x,)]) for x in ("en", "de", "it")] == [2200, 600, 200]
+
+
 @pytest.fixture
 def docs(spark):
     return spark.range(4000).selectExpr("id as doc_id", "repeat('w ', cast(id % 7 as int)) as text", "if(id % 10 < 8, 'hot', null) as source", "'k' as leaf")

@@ -31,6 +31,11 @@ def test_likeness_falls_with_edits_and_with_reordering():
     assert alike(text, near) > alike(text, shuffled)
 
 
+def test_no_jump_at_any_length():
+    text = np.random.default_rng(4).integers(97, 123, (1 << 24) - 20, np.uint8).tobytes()
+    assert alike(text, text + b"a hundred bytes more" * 5) > 0.9
+
+
 def test_column_and_odd_texts(spark):
     texts = [None, "", "a", "é", "aaaaaaaa", "a" * 300_000, "short text", "short text"]
     table = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("print", fingerprint("text"))

@@ -63,6 +63,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, 4), (3, 2), (8, 3)]
 
 
+def test_other_texts_under_a_repeated_doc_id_stay(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in ("first", "second", "third"))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (3, b), (3, c), (None, c)], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()]
+    assert sorted(text for doc_id, text in kept if doc_id) == sorted([a, b, c]) and (None, c) in kept
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 

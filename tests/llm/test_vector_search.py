@@ -23,7 +23,7 @@ def test_matches_all_scores(spark, monkeypatch):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=8), i % 3)]) for i in range(400)]
     rows += [(400 + i, rows[i][1]) for i in range(60)]
-    rows += [(500, None), (505, []), (510, [1.0, None] * 4), (515, [float("nan")] * 8), (520, [float("inf")] * 8), (525, [0.0] * 8), (530, [1.5, 2.5]), (531, [2.0, -1.0])]
+    rows += [(500, None), (505, []), (510, [1.0, None] * 4), (515, [float("nan")] * 8), (520, [float("inf")] * 8), (525, [0.0] * 8), (530, [1.5, 2.5]), (531, [2.0, -1.0]), (535, [70_000.0] + [0.5] * 7), (540, [-3e5] * 8)]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id bigint, embedding array<float>, score int").repartition(3)
     got = {(r.query_id, r.rank, r.vec_id, r.score) for r in top_k(table, F.col("vec_id") % 5 == 0, 6).collect()}
     assert got == expected([(i, None if v is None else [None if x is None else np.float32(x) for x in v]) for i, v in rows], 6)
