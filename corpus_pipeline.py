@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds the token ids of each document and drops its text."""
-    return encode_documents(docs, read_vocabulary()).drop("text")
+    return encode_documents(docs, read_vocabulary(), keep_text=False)
 
 
 STAGES = [
