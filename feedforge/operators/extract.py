@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def equals_predicate(equals: dict) -> Column:
-    """Exact equality on every named column, joined by AND; NULL never matches."""
+def equals_predicate(equals) -> Column:
+    """Exact equality on every named column, joined by AND; NULL never matches.
+
+    ``equals`` is ``{column: value}`` or, where a column may have to equal several values, pairs of both.
+    """
     cond = None
-    for name, value in equals.items():
+    for name, value in equals.items() if isinstance(equals, dict) else equals:
         test = F.col(name) == F.lit(value)
         cond = test if cond is None else (cond & test)
     return cond if cond is not None else F.lit(True)
@@ -52,7 +55,18 @@ _EQUALITY = re.compile(r"\s*(\w+)\s*=\s*(?:'((?:[^']|'')*)'|(-?\d+)\b)\s*(?:and\
 
 
 def slice_filters(sql_text: str):
-    """``(table, {column: value})`` when an extract is a star projection with AND-ed equalities.
+    """``(table, {column: value})`` when an extract is a star projection with AND-ed equalities that can all hold.
+
+    Any other SQL returns ``None``.
+    """
+    found = slice_conditions(sql_text)
+    if not found or len(set(found[1])) != len(dict(found[1])):
+        return None
+    return found[0], dict(found[1])
+
+
+def slice_conditions(sql_text: str):
+    """``(table, ((column, value), ...))`` when an extract is a star projection with AND-ed equalities.
 
     Such extracts can share one scan; any other SQL returns ``None`` and runs on its own.
     """
@@ -60,16 +74,15 @@ def slice_filters(sql_text: str):
     if not m:
         return None
     table, where = m.group(1), m.group(2)
-    equals = {}
+    equals = []
     at = 0
     while at < len(where):
         e = _EQUALITY.match(where, at)
         if not e:
             return None
         value = int(e.group(3)) if e.group(2) is None else e.group(2).replace("''", "'")
-        if equals.setdefault(e.group(1).lower(), value) != value:
-            return None
+        equals.append((e.group(1).lower(), value))
         at = e.end()
     if re.search(r"\band\s*$", where, re.IGNORECASE):
         return None
-    return table.replace("`", ""), equals
+    return table.replace("`", ""), tuple(equals)

@@ -54,7 +54,7 @@ def dialect_hazards(df: DataFrame, delimiter: str = "|", columns=None) -> DataFr
     names = _string_columns(df, columns)
     if not names:
         raise ValueError("no string columns")
-    blank_re = r"^[ \t]+$"
+    blank_re = r"^[ \t]+\z"
     aggs = []
     for n in names:
         c = F.col(n)
@@ -64,7 +64,7 @@ def dialect_hazards(df: DataFrame, delimiter: str = "|", columns=None) -> DataFr
             F.count_if(nn & F.contains(c, F.lit('"'))).alias(f"{n}__n_quote"),
             F.count_if(nn & F.contains(c, F.lit("\n"))).alias(f"{n}__n_lf"),
             F.count_if(nn & F.contains(c, F.lit("\r"))).alias(f"{n}__n_cr"),
-            F.count_if(nn & c.rlike(r"^[ \t]|[ \t]$")).alias(f"{n}__n_padded"),
+            F.count_if(nn & c.rlike(r"^[ \t]|[ \t]\z")).alias(f"{n}__n_padded"),
             F.count_if(nn & (c == F.lit(""))).alias(f"{n}__n_empty"),
             F.count_if(nn & c.rlike(blank_re)).alias(f"{n}__n_blank"),
             F.count_if(c.isNull()).alias(f"{n}__n_null"),
@@ -92,7 +92,7 @@ def compat_lossy_rows(df: DataFrame, key: str = "exposure_rk", columns=None) ->
     edge = "[" + "".join(f"\\x{ord(ch):02x}" for ch in TRIMMED_CHARS) + "]"
     lossy = {
         n: F.col(n).isNotNull()
-        & ((F.col(n) == F.lit("")) | F.col(n).rlike(f"^{edge}|{edge}$") | F.contains(F.col(n), F.lit('"')))
+        & ((F.col(n) == F.lit("")) | F.col(n).rlike(rf"^{edge}|{edge}\z") | F.contains(F.col(n), F.lit('"')))
         for n in names
     }
     flagged = df.select(

@@ -36,7 +36,7 @@ def publish_bundle(
     base = delivery_dir.rstrip("/")
     storage.makedirs(base)
     marker = f"{base}/{names.ok_file}"
-    storage.delete_file(marker)
+    withdraw_marker(names, base)
     delivered = []
 
     def done(seq, kind, file_name, size, md5):
@@ -63,6 +63,11 @@ def publish_bundle(
     return delivered
 
 
+def withdraw_marker(names: BundleNames, delivery_dir: str) -> None:
+    """Take back the ready marker of a stem, so that no consumer loads a bundle that no longer holds."""
+    storage.delete_file(f"{delivery_dir.rstrip('/')}/{names.ok_file}")
+
+
 def _size(path: str) -> int:
     fs, p = storage.filesystem(path)
     return fs.get_file_info(p).size

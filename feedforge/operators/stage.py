@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from feedforge import storage
 from feedforge.functions.dialect import Dialect
 from feedforge.functions.render import line_expr, positional, require_supported, sort_columns
+from feedforge.operators.extract import fan_out_slices
+
+# Column that names the slice of a row while slices share a scan.
+_SLICE = "_slice"
 
 
 def feed_order(columns, order_by=()) -> list:
@@ -52,6 +56,27 @@ def write_parts(
     return int(obs.get["rows"])
 
 
+def write_shared_parts(base: DataFrame, slices: dict, folder: str, dialect: Dialect) -> dict:
+    """Stage many slices of one table from a single scan of it; returns ``{name: (rows, part paths)}``.
+
+    ``slices`` maps names to the conditions of :func:`feedforge.operators.extract.equals_predicate`. Rows are sorted by
+    slice and then by all columns, so a slice that holds most rows is spread over many tasks, and each slice's
+    parts, in order, follow its feed. Rows are counted per slice by the write itself.
+    """
+    require_supported(base.schema)
+    keys = {name: f"s{i}" for i, name in enumerate(slices)}
+    names = positional(base).columns
+    rows = fan_out_slices(base, {keys[name]: equals for name, equals in slices.items()}, _SLICE).toDF(_SLICE, *names)
+    counts = Observation()
+    ordered = rows.orderBy(_SLICE, *sort_columns(names)).observe(
+        counts, F.count(F.lit(1)).alias("all"), *(F.count_if(F.col(_SLICE) == key).alias(key) for key in keys.values())
+    )
+    writer = ordered.select(_SLICE, line_expr(base.schema, dialect, names).alias("value")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").option("compression", "gzip").partitionBy(_SLICE).text(folder)
+    found = counts.get
+    return {name: (int(found[key]), part_files(f"{folder.rstrip('/')}/{_SLICE}={key}")) for name, key in keys.items()}
+
+
 def part_files(folder: str) -> list:
     """Paths of the part files in ``folder``, by part number (scratch and markers excluded).
 

@@ -8,9 +8,11 @@ Checks and path resolution run as DataFrame operations over the configuration ta
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import ParseException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.dialect import normalize_delimiter
@@ -21,6 +23,8 @@ from feedforge.functions.paths import expand, expand_col, folder_col, staging_fo
 PROBLEMS = ("duplicate_output", "missing_db", "missing_table", "multi_char_delimiter", "placeholder", "unknown_feed")
 
 TABLE_REFS = r"(?i)\b(?:from|join)\s+([`A-Za-z0-9_.{}$]+)"
+_PLAN_REFS = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+_PLAN_CTES = re.compile(r"\bCTE \[([^\]]*)\]")
 
 
 @dataclass(frozen=True)
@@ -87,16 +91,30 @@ def _outputs(feed_specs: DataFrame, feed_sqls: DataFrame, keep_unknown: bool) ->
     return with_spec.unionByName(whole)
 
 
+def referenced_tables(spark: SparkSession, sql_text: str) -> list:
+    """Names of the tables that a query reads, in lower case, wherever it names them; as Spark's parser sees them.
+
+    Of text that Spark can't parse, the names after FROM and JOIN count.
+    """
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql_text).toString()
+    except ParseException:
+        return sorted({name.replace("`", "").lower() for name in re.findall(TABLE_REFS, sql_text)})
+    own = {name.strip().lower() for names in _PLAN_CTES.findall(plan) for name in names.split(",")}
+    return sorted({".".join(part.strip() for part in name.split(",")).lower() for name in _PLAN_REFS.findall(plan)} - own)
+
+
 def validate_feed_spec(feed_specs: DataFrame, feed_sqls: DataFrame, known_tables, env: str = "") -> DataFrame:
     """Every problem that must stop an output, per extract row and per whole-table feed.
 
     ``known_tables`` are the qualified names (``db.table``) present in the catalog.
     """
     known = F.array(*[F.lit(t.lower()) for t in known_tables]) if known_tables else F.array().cast("array<string>")
-    rows = _outputs(feed_specs, feed_sqls, keep_unknown=True)
-    refs = F.transform(
-        F.regexp_extract_all(F.col("sql_text"), F.lit(TABLE_REFS), 1), lambda x: F.lower(F.replace(x, F.lit("`"), F.lit("")))
-    )
+    spark = feed_specs.sparkSession
+    texts = [r.sql_text for r in feed_sqls.select("sql_text").where("sql_text is not null").distinct().collect()]
+    tables = spark.createDataFrame([(text, referenced_tables(spark, text)) for text in texts], "sql_text string, refs array<string>")
+    rows = _outputs(feed_specs, feed_sqls, keep_unknown=True).join(tables, "sql_text", "left")
+    refs = F.col("refs")
     whole_table = F.lower(F.concat_ws(".", F.col("feed_table_db"), expand_col(F.col("table_name"), {"ENV": env})))
     delimiter = F.replace(F.col("delimiter"), F.lit("\\t"), F.lit("\t"))
     dup = F.count(F.lit(1)).over(Window.partitionBy("feed_name", "output_name"))
@@ -149,7 +167,3 @@ def bundle_names(feed_sqls: DataFrame, feed_name: str, run_ts) -> DataFrame:
     outputs = feed_sqls.where(F.col("feed_name") == F.lit(feed_name)).select("output_name").distinct()
     cols = bundle_name_columns(F.col("output_name"), run_ts)
     return outputs.select("output_name", *[c.alias(k) for k, c in cols.items()])
-
-
-def output_name_col(sql_output: Column, table_name: Column, env: str = "") -> Column:
-    return F.coalesce(sql_output, expand_col(table_name, {"ENV": env}))

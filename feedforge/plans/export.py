@@ -4,13 +4,15 @@ One run turns a list of outputs (an extract DataFrame each) into delivered bundl
 
 1. every output is staged as headerless gzip parts in its dated staging folder, several Spark
    jobs at once from a small thread pool; each job scans with pushed filters, range-sorts by all
-   columns and renders on the executors;
+   columns and renders on the executors. With ``shared_scan``, all outputs that are plain slices of
+   one table are staged together from a single scan of it;
 2. one job assembles all feeds, one task per feed, streaming parts into the data file while
    hashing and counting (see :mod:`feedforge.operators.assemble`);
 3. the driver commits each bundle: data, control, DDL, and the marker last for outputs with rows.
 
 A rerun with the same run time rewrites staging and bundles, removing a stale marker first, so a
-stopped run finished by a rerun ends with the same files as an uninterrupted run.
+stopped run finished by a rerun ends with the same files as an uninterrupted run. Each delivered bundle
+leaves a journal in its staging folder, see :mod:`feedforge.plans.journal`.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from feedforge.functions.naming import bundle_names_for, control_text, parse_run
 from feedforge.functions.paths import Locations, expand, folder, staging_folder
 from feedforge.functions.render import ddl_text, header_text, require_supported
 from feedforge.operators.assemble import MANIFEST_SCHEMA, assemble_feeds
-from feedforge.operators.publish import publish_bundle
-from feedforge.operators.stage import part_files, write_parts
+from feedforge.operators.extract import slice_conditions
+from feedforge.operators.publish import publish_bundle, withdraw_marker
+from feedforge.operators.stage import part_files, write_parts, write_shared_parts
 from feedforge.plans.config import FeedSpec
+from feedforge.plans.journal import write_journal
 from feedforge.sources.catalog import qualified_name
 
 RESULT_SCHEMA = T.StructType(
@@ -75,12 +79,16 @@ class Output:
     delivery_url: str
     position: int = None
     order_by: tuple = ()
+    # For a plain slice: the table it is cut from and its (column, value) conditions.
+    source: str = None
+    equals: tuple = None
 
 
 @dataclass
 class RunResult:
     rows: list
     manifest: list
+    damaged: dict = None
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, RESULT_SCHEMA)
@@ -118,19 +126,14 @@ def feed_outputs(
     names = [e.output_name for e in extracts]
     if len(set(names)) != len(names):
         raise ValueError(f"output names repeat in feed {spec.feed_name}: {sorted(names)}")
-    return [
-        Output(
-            spec.feed_name,
-            e.sql_key,
-            e.output_name,
-            spark.sql(e.sql_text),
-            dialect,
-            staging_folder(tmp, e.output_name, run_date, e.sql_key),
-            delivery,
-            e.position,
+    outputs = []
+    for e in extracts:
+        source, equals = slice_conditions(e.sql_text) or (None, None)
+        staging = staging_folder(tmp, e.output_name, run_date, e.sql_key)
+        outputs.append(
+            Output(spec.feed_name, e.sql_key, e.output_name, spark.sql(e.sql_text), dialect, staging, delivery, e.position, source=source, equals=equals)
         )
-        for e in extracts
-    ]
+    return outputs
 
 
 def run_outputs(
@@ -142,11 +145,13 @@ def run_outputs(
     deliver_empty: bool = True,
     concurrency: int = 4,
     step_hook=None,
+    shared_scan: bool = False,
 ) -> RunResult:
     """Stage, assemble and deliver every output; returns result and manifest rows.
 
     ``allow_empty`` marks outputs without rows ready too. With ``deliver_empty`` unset, outputs
-    without rows deliver no file at all. ``step_hook(step, output_name)`` runs after each stage
+    without rows deliver no file at all, and an older marker of theirs is withdrawn. With ``shared_scan``,
+    slices of one table are staged from one scan. ``step_hook(step, output_name)`` runs after each stage
     and each delivered file; an exception from it stops the run at that point.
     """
     for out in outputs:
@@ -154,25 +159,53 @@ def run_outputs(
         if not out.dialect.single_char:
             raise ValueError(f"delimiter of {out.output_name!r} is longer than one character")
 
-    def stage(out: Output) -> int:
-        rows = write_parts(out.frame, locations.physical(out.staging_url), out.dialect, order_by=out.order_by)
+    def stage(group: list) -> list:
+        """``(position, (rows, parts))`` of each output in the group."""
+        first = outputs[group[0]]
+        folder_ = locations.physical(first.staging_url)
+        if shared_scan and first.source:
+            slices = {i: outputs[i].equals for i in group}
+            staged = write_shared_parts(spark.read.table(first.source), slices, f"{folder_.rstrip('/')}.shared", first.dialect)
+        else:
+            rows = write_parts(first.frame, folder_, first.dialect, order_by=first.order_by)
+            staged = {group[0]: (rows, part_files(folder_))}
         if step_hook is not None:
-            step_hook("staged", out.output_name)
-        return rows
+            for i in group:
+                step_hook("staged", outputs[i].output_name)
+        return list(staged.items())
+
+    groups = {}
+    for i, out in enumerate(outputs):
+        shared = shared_scan and out.source and not out.order_by
+        groups.setdefault((out.source.lower(), out.dialect) if shared else i, []).append(i)
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(groups) or 1))) as pool:
+        staged = dict(item for items in pool.map(stage, groups.values()) for item in items)
+    return deliver_staged(spark, outputs, [staged[i] for i in range(len(outputs))], run_ts, locations, allow_empty, deliver_empty, step_hook)
+
 
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(outputs) or 1))) as pool:
-        counts = list(pool.map(stage, outputs))
+def deliver_staged(
+    spark: SparkSession,
+    outputs: list,
+    staged: list,
+    run_ts,
+    locations: Locations = Locations(),
+    allow_empty: bool = False,
+    deliver_empty: bool = True,
+    step_hook=None,
+) -> RunResult:
+    """Assemble and deliver outputs whose parts are staged; ``staged`` has ``(rows, part paths)`` of each.
 
+    The other arguments are those of :func:`run_outputs`.
+    """
     names = [bundle_names_for(out.output_name, run_ts) for out in outputs]
     manifest = []
-    for i, (out, nm) in enumerate(zip(outputs, names)):
-        staged = locations.physical(out.staging_url)
+    for i, (out, nm, (_, parts)) in enumerate(zip(outputs, names, staged)):
         manifest.append(
             {
                 "feed_id": str(i),
                 "header": header_text(out.frame.columns, out.dialect),
-                "parts": part_files(staged),
-                "target_dir": staged.rstrip("/") + "/_assembly",
+                "parts": parts,
+                "target_dir": locations.physical(out.staging_url).rstrip("/") + "/_assembly",
                 "target_name": nm.data_file,
             }
         )
@@ -182,8 +215,8 @@ def run_outputs(
             stats[int(r.feed_id)] = r
 
     rows, delivered = [], []
-    for i, (out, nm, count) in enumerate(zip(outputs, names, counts)):
-        st = stats[i]
+    for i, (out, nm, (count, _)) in enumerate(zip(outputs, names, staged)):
+        st, files = stats[i], []
         ready = count > 0 or allow_empty
         if count > 0 or deliver_empty:
             files = publish_bundle(
@@ -198,6 +231,8 @@ def run_outputs(
             )
             for f in files:
                 delivered.append({"feed_name": out.feed_name, "output_name": out.output_name, **f})
+        else:
+            withdraw_marker(nm, locations.physical(out.delivery_url))
         rows.append(
             {
                 "feed_name": out.feed_name,
@@ -211,6 +246,7 @@ def run_outputs(
                 "ready": ready,
             }
         )
+        write_journal(locations.physical(out.staging_url), rows[-1], files)
     return RunResult(rows, delivered)
 
 

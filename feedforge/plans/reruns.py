@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedforge import storage
 from feedforge.functions.dialect import Dialect
 from feedforge.functions.naming import bundle_names_for, parse_run_ts
 from feedforge.functions.paths import Locations, expand, folder, staging_folder
@@ -21,6 +20,7 @@ from feedforge.operators.extract import slice_extract
 from feedforge.operators.grouped import header_only_checksum
 from feedforge.plans.config import FeedSpec
 from feedforge.plans.export import Output, RunResult, feed_outputs, run_outputs
+from feedforge.plans.journal import damaged_files, read_journal
 from feedforge.sources.catalog import qualified_name
 
 log = logging.getLogger(__name__)
@@ -151,28 +151,22 @@ def incremental_refeed(
 def resume_feed(
     spark: SparkSession, spec: FeedSpec, run_ts, acct_id: str, locations: Locations = Locations(), **kwargs
 ) -> RunResult:
-    """Finish a stopped run of ``run_ts``: bundles whose marker exists are complete (the marker
-    is written last) and are kept; every other output is staged and delivered again, after its
-    stale marker, if any, is removed."""
+    """Finish a stopped run of ``run_ts``, or restore what a finished one has lost since.
+
+    Bundles whose journal exists and whose files are all as journalled are kept untouched. Every other output is staged
+    and delivered again, after its marker, if any, is removed. The result's ``damaged`` tells the damaged kinds of
+    files for each journalled output; outputs that never were delivered aren't in it.
+    """
     outputs = feed_outputs(spark, spec, run_ts, acct_id)
-    kept, todo = [], []
-    for o in outputs:
-        nm = bundle_names_for(o.output_name, run_ts)
-        base = locations.physical(o.delivery_url).rstrip("/")
-        if storage.exists(f"{base}/{nm.ok_file}") and storage.exists(f"{base}/{nm.ctl_file}"):
-            kept.append((o, nm, base))
-        else:
-            todo.append(o)
-    result = run_outputs(spark, todo, run_ts, locations, **kwargs)
-    rows = {r["output_name"]: r for r in result.rows}
-    for o, nm, base in kept:
-        ctl = storage.read_bytes(f"{base}/{nm.ctl_file}").decode("utf-8").split("\n")[1].split(o.dialect.delimiter)
-        rows[o.output_name] = {
-            "feed_name": o.feed_name, "sql_key": o.sql_key, "output_name": o.output_name,
-            "row_count": o.frame.count(), "data_total_records": int(ctl[1]), "data_filename": nm.data_file,
-            "run_rk": nm.run_rk, "checksum": ctl[6], "ready": True,
-        }
-    return RunResult([rows[o.output_name] for o in outputs], result.manifest)
+    stems = {o.output_name: bundle_names_for(o.output_name, run_ts).run_rk for o in outputs}
+    journals = {o.output_name: read_journal(locations.physical(o.staging_url)) for o in outputs}
+    # Staging folders carry the day only, so the journal of another run on that day doesn't count.
+    known = [o for o in outputs if journals[o.output_name] and journals[o.output_name]["row"]["run_rk"] == stems[o.output_name]]
+    found = damaged_files(spark, [(journals[o.output_name], locations.physical(o.delivery_url)) for o in known])
+    damaged = {o.output_name: kinds for o, kinds in zip(known, found)}
+    result = run_outputs(spark, [o for o in outputs if damaged.get(o.output_name, True)], run_ts, locations, **kwargs)
+    rows = {name: journals[name]["row"] for name in damaged} | {r["output_name"]: r for r in result.rows}
+    return RunResult([rows[o.output_name] for o in outputs], result.manifest, damaged)
 
 
 def empty_feed_checksum(columns, dialect: Dialect) -> str:
