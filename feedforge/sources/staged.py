@@ -53,7 +53,8 @@ def scan_staged(listing: DataFrame, folder: str) -> DataFrame:
     return result
 
 
-def _folder_fields(listing: DataFrame, root: str) -> DataFrame:
+def folder_fields(listing: DataFrame, root: str) -> DataFrame:
+    """Objects below dated staging folders, with the folder's ``sql_key``, ``output_name`` and ``run_date`` and the rest of the path."""
     base = root.rstrip("/") + "/"
     rel = F.substring(F.col("path"), len(base) + 1, 1 << 30)
     segs = F.split(rel, "/", -1)
@@ -76,7 +77,7 @@ def _folder_fields(listing: DataFrame, root: str) -> DataFrame:
 
 def staged_folder_inventory(listing: DataFrame, root: str) -> DataFrame:
     """Per staging folder and run date: parts, empty parts, bytes, success marker, leftovers."""
-    f = _folder_fields(listing, root)
+    f = folder_fields(listing, root)
     is_part = ~F.contains(F.col("_rest"), F.lit("/")) & F.endswith(F.col("_rest"), F.lit(".csv"))
     return f.groupBy("sql_key", "output_name", "run_date").agg(
         F.count_if(is_part).cast("int").alias("part_count"),

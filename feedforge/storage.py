@@ -126,6 +126,14 @@ def work_root(spark, explicit: str = None) -> str:
     return sc.getCheckpointDir()
 
 
+def saved(df):
+    """``df``, computed once and kept in the shared checkpoint folder, where no lost executor takes it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_run_dir(spark, label: str = "run", explicit: str = None) -> str:
     """A fresh folder for one run under the work root."""
     base = work_root(spark, explicit)
