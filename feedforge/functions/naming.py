@@ -90,6 +90,15 @@ def control_values(names: BundleNames, records: int, checksum: str) -> list:
     return [names.data_file, str(records), names.run_rk, names.insert_ts, names.run_date, names.run_date, checksum]
 
 
+def renewed_control(text: str, records: int, checksum: str) -> str:
+    """A control file's text with another record count and checksum; its other values and its form stay."""
+    head, values = text.split("\n")[:2]
+    delimiter = head[len(CONTROL_FIELDS[0]) : head.index(CONTROL_FIELDS[1])]
+    fields = values.split(delimiter)
+    fields[1], fields[6] = str(records), checksum
+    return "\n".join([head, delimiter.join(fields), *text.split("\n")[2:]])
+
+
 def control_text(names: BundleNames, records: int, checksum: str, delimiter: str) -> str:
     """Two lines, the field names and their values, with no final LF."""
     return delimiter.join(CONTROL_FIELDS) + "\n" + delimiter.join(control_values(names, records, checksum))

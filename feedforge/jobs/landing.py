@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedforge import storage
 from feedforge.jobs.common import table
 from feedforge.jobs.listings import STAGING_ROOT
+from feedforge.operators.members import member_index
 from feedforge.plans import history
+from feedforge.sources.landed import verified_bundles
 
 LANDING_FOLDER = "s3://bucket-000011112222-landing-zone/feeds/in/"
 #: Business date of the clean-up.
@@ -30,6 +32,13 @@ def delivery_delta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.delivery_delta(table(spark, tables_dir, "landed_files"), LANDING_FOLDER)
 
 
+def feed_member_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each gzip member of the verified data files begins, and the records in it; as a table in the run folder."""
+    listing, path = table(spark, tables_dir, "landed_files"), storage.new_run_dir(spark, "members") + "/index"
+    member_index(listing, verified_bundles(listing, LANDING_FOLDER)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def delivered_record_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each record was part of its output, as a table in the run folder."""
     path = storage.new_run_dir(spark, "record-history") + "/history"

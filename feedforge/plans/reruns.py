@@ -53,6 +53,12 @@ def export_all_feeds(
 
     One row per (feed, output): ``failed``, ``empty`` or ``delivered``.
     """
+    return spark.createDataFrame(run_all_feeds(spark, specs, run_ts, acct_id, locations, env, concurrency)[0], OUTCOME_SCHEMA)
+
+
+def run_all_feeds(spark: SparkSession, specs: dict, run_ts, acct_id: str, locations: Locations, env: str = "", concurrency: int = 4) -> tuple:
+    """The outcomes of :func:`export_all_feeds`, and ``(output, manifest rows)`` of everything delivered."""
+    bundles = []
     outcomes, runnable = [], []
     for spec in specs.values():
         names = [e.output_name for e in spec.extracts] or [spec.table(env)]
@@ -85,15 +91,18 @@ def export_all_feeds(
 
     def outcome(out: Output) -> tuple:
         try:
-            r = run_outputs(spark, [out], run_ts, locations, deliver_empty=False).rows[0]
+            result = run_outputs(spark, [out], run_ts, locations, deliver_empty=False)
+            r = result.rows[0]
         except Exception:  # whatever stops this output must not stop the others
             log.exception("output %s of feed %s failed", out.output_name, out.feed_name)
             return (out.feed_name, out.output_name, "failed", None, None)
+        if result.manifest:
+            bundles.append((out, result.manifest))
         return (out.feed_name, out.output_name, "delivered" if r["row_count"] > 0 else "empty", r["row_count"], r["checksum"])
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         outcomes += pool.map(outcome, runnable)
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    return outcomes, bundles
 
 
 def backfill_outputs(base: DataFrame, dep: str, days, name_prefix: str, tmp: str, delivery: str, run_ts, dialect: Dialect):

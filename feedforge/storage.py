@@ -72,10 +72,14 @@ def list_files(folder: str, hidden: bool = False):
 
 
 def list_tree(folder: str):
-    """``(path, modification time, size)`` of every file under ``folder``, zero-byte ones included."""
+    """``(path, modification time, size)`` of every file under ``folder``, zero-byte ones included.
+
+    Paths keep the scheme of a URL, so that they can be opened again.
+    """
     fs, p = filesystem(folder)
     info = fs.get_file_info(pafs.FileSelector(p.rstrip("/"), recursive=True, allow_not_found=True))
-    return [(e.path, e.mtime, e.size) for e in info if e.type == pafs.FileType.File]
+    before = folder[: folder.rindex(p.strip("/"))].removesuffix("/" * p.startswith("/")) if "://" in folder and not folder.startswith("file:") else ""
+    return [(before + e.path, e.mtime, e.size) for e in info if e.type == pafs.FileType.File]
 
 
 def write_bytes(path: str, data: bytes) -> None:
@@ -98,10 +102,15 @@ def delete_file(path: str) -> None:
 
 
 def move(src: str, dst: str) -> None:
+    """Move a file that this run made; between file systems it is copied and then removed."""
     fs, s = filesystem(src)
-    _, d = filesystem(dst)
-    fs.create_dir(os.path.dirname(d), recursive=True)
-    fs.move(s, d)
+    target, d = filesystem(dst)
+    target.create_dir(os.path.dirname(d), recursive=True)
+    if target.equals(fs):
+        fs.move(s, d)
+    else:
+        pafs.copy_files(s, d, fs, target, chunk_size=CHUNK, use_threads=False)
+        fs.delete_file(s)
 
 
 def work_root(spark, explicit: str = None) -> str:
