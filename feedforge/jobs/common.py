@@ -29,7 +29,7 @@ def attach(spark: SparkSession, tables_dir: str, names=("exposures",)) -> list:
         root = root[len("file:"):]
     attach_parquet_tables(
         spark,
-        {n: os.path.abspath(os.path.join(tables_dir, f"{n}.parquet")) for n in names},
+        {n: os.path.join(tables_dir if "://" in tables_dir else os.path.abspath(tables_dir), f"{n}.parquet") for n in names},
         DATABASE,
         os.path.join(root, "feedforge-catalog"),
     )

@@ -306,11 +306,10 @@ def streaming_intra_day_feed_job(spark: SparkSession, tables_dir: str) -> DataFr
     """The base table read as a stream; per day and department, the state of its intra-day feed."""
     run = storage.new_run_dir(spark, "intraday")
     schema = table(spark, tables_dir, "exposures").schema
-    source = intraday.read_base_stream(spark, tables_dir, schema, file_glob="exposures.parquet")
-    query = intraday.store_batches(source, os.path.join(run, "store"), os.path.join(run, "checkpoint"))
-    query.awaitTermination()
-    rows = intraday.stored_rows(spark, os.path.join(run, "store"), schema)
-    return intraday.intraday_feed_state(spark, rows, os.path.join(run, "slices"))
+    # A pattern, because Spark streams a single file only by one; the table may be a file or a folder of files.
+    source = intraday.read_base_stream(spark, os.path.join(tables_dir, "exposures.parque[t]"), schema)
+    intraday.maintain_feeds(source, os.path.join(run, "store"), os.path.join(run, "checkpoint")).awaitTermination()
+    return intraday.feed_states(spark, os.path.join(run, "store"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their own names) for the jobs above.

@@ -5,13 +5,15 @@ its batch id. Writing a batch overwrites that batch's folder, so a batch replaye
 (Spark replays the last uncommitted one from the checkpoint) replaces its own earlier attempt:
 no row is counted twice and none is lost. No watermark is set, so late rows are never dropped.
 
-The feed of every slice is then derived from the store: row count, latest load time and the
-checksum of the slice's feed (header, rows ordered by all columns), all slices from one scan.
+The feed of every slice is derived from the store: row count, latest load time and the checksum of the
+slice's feed (header, rows ordered by all columns), all slices from one scan. :func:`maintain_feeds` does
+this after each batch, for the slices that the batch has rows of; all others keep their state.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from feedforge.functions.dialect import Dialect
 from feedforge.operators.grouped import grouped_feed_checksums
 
 ROWS = "rows"
+STATES = "states"
 
 
 def store_batches(source: DataFrame, store_dir: str, checkpoint_dir: str, available_now: bool = True, max_files: int = None):
@@ -38,8 +41,41 @@ def store_batches(source: DataFrame, store_dir: str, checkpoint_dir: str, availa
     return writer.start()
 
 
+def maintain_feeds(
+    source: DataFrame, store_dir: str, checkpoint_dir: str, keys=("day_rk", "dep"), dialect: Dialect = Dialect.compat("|"), available_now: bool = True
+):
+    """Start the stream that stores each micro-batch and renews the feeds of the slices it touches.
+
+    The first key is the business day; only stored rows of the days in a batch are read again. A replayed batch
+    replaces its own rows and its own states, so a restart changes nothing. Read the result with :func:`feed_states`.
+    """
+    rows_dir, schema, day = os.path.join(store_dir, ROWS), source.schema, keys[0]
+
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"batch={batch_id:010d}"
+        batch.sortWithinPartitions(day).write.mode("overwrite").parquet(os.path.join(rows_dir, own))
+        stored = spark.read.schema(schema).parquet(os.path.join(rows_dir, own))
+        touched = stored.select(*keys).distinct()
+        days = [row[0] for row in touched.select(day).where(F.col(day).isNotNull()).distinct().collect()]
+        known = stored_rows(spark, store_dir, schema).where(F.col(day).isin(days)).join(touched, list(keys), "left_semi").select(*schema.names)
+        scratch = os.path.join(store_dir, "slices", f"{own}-{uuid.uuid4().hex}")
+        state = intraday_feed_state(spark, known, scratch, keys, dialect=dialect)
+        state.write.mode("overwrite").parquet(os.path.join(store_dir, STATES, own))
+
+    writer = source.writeStream.foreachBatch(renew).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def feed_states(spark: SparkSession, store_dir: str, keys=("day_rk", "dep")) -> DataFrame:
+    """The newest state of every slice's feed: the keys, ``row_count``, ``last_load_ts`` and ``checksum``."""
+    states = spark.read.parquet(os.path.join(store_dir, STATES))
+    newest = states.groupBy(*keys).agg(F.max_by(F.struct("row_count", "last_load_ts", "checksum"), "batch").alias("state"))
+    return newest.select(*keys, "state.*")
+
+
 def read_base_stream(spark: SparkSession, folder: str, schema, file_glob: str = None, max_files: int = None) -> DataFrame:
-    """The base table's Parquet files as a stream, oldest files first."""
+    """The base table's Parquet files as a stream, oldest files first. ``folder`` may be a table of many part files."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
