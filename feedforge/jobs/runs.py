@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedforge import storage
 from feedforge.functions.dialect import Dialect
 from feedforge.functions.naming import bundle_names_for, parse_run_ts
-from feedforge.functions.paths import Locations, expand, folder, staging_folder
+from feedforge.functions.paths import expand, folder, staging_folder
 from feedforge.functions.render import header_text, render_lines
 from feedforge.jobs.common import ACCT_ID, RUN_TS, attach, feeds, run_locations, table
 from feedforge.jobs.profiling import AGGREGATE_SQL, SALES_SLICE

@@ -113,12 +113,3 @@ def truncated_parts(listing: DataFrame, root: str = None) -> DataFrame:
         parts = parts.where(F.startswith(F.col("path"), F.lit(root.rstrip("/") + "/")))
     last = F.hex(F.substring(F.col("content"), -1, 1))
     return parts.where(last != F.lit("0A")).select("path", "length")
-
-
-def staged_parts_for(listing: DataFrame, folder: str) -> DataFrame:
-    """Part objects directly in one folder, with their names, in the order of assembly."""
-    base = folder.rstrip("/") + "/"
-    rel = F.substring(F.col("path"), len(base) + 1, 1 << 30)
-    return listing.where(
-        F.startswith(F.col("path"), F.lit(base)) & ~F.contains(rel, F.lit("/")) & F.endswith(rel, F.lit(".csv"))
-    ).withColumn("part_name", rel)
