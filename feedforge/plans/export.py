@@ -11,7 +11,8 @@ One run turns a list of outputs (an extract DataFrame each) into delivered bundl
 3. the driver commits each bundle: data, control, DDL, and the marker last for outputs with rows.
 
 A rerun with the same run time rewrites staging and bundles, removing a stale marker first, so a
-stopped run finished by a rerun ends with the same files as an uninterrupted run. Each delivered bundle
+stopped run finished by a rerun ends with the same files as an uninterrupted run. The sort boundaries of
+a run are kept beside its staging folders, so even the compressed bytes are the same. Each delivered bundle
 leaves a journal in its staging folder, see :mod:`feedforge.plans.journal`.
 """
 
@@ -163,17 +164,22 @@ def run_outputs(
         """``(position, (rows, parts))`` of each output in the group."""
         first = outputs[group[0]]
         folder_ = locations.physical(first.staging_url)
+        area, name = folder_.rstrip("/").rsplit("/", 1)
+        bounds = f"{area}/_bounds/{run_rk}"
         if shared_scan and first.source:
-            slices = {i: outputs[i].equals for i in group}
-            staged = write_shared_parts(spark.read.table(first.source), slices, f"{folder_.rstrip('/')}.shared", first.dialect)
+            slices = {outputs[i].staging_url: outputs[i].equals for i in group}
+            base = spark.read.table(first.source)
+            found = write_shared_parts(base, slices, f"{folder_.rstrip('/')}.shared", first.dialect, f"{bounds}/{first.source.lower()}.shared")
+            staged = {i: found[outputs[i].staging_url] for i in group}
         else:
-            rows = write_parts(first.frame, folder_, first.dialect, order_by=first.order_by)
+            rows = write_parts(first.frame, folder_, first.dialect, order_by=first.order_by, bounds=f"{bounds}/{name}")
             staged = {group[0]: (rows, part_files(folder_))}
         if step_hook is not None:
             for i in group:
                 step_hook("staged", outputs[i].output_name)
         return list(staged.items())
 
+    run_rk = parse_run_ts(run_ts).strftime("%y%m%d%H%M%S")
     groups = {}
     for i, out in enumerate(outputs):
         shared = shared_scan and out.source and not out.order_by
