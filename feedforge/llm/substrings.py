@@ -29,6 +29,8 @@ WINDOW = 13
 GRAM = 7
 #: Bits of the bitmap that sifts windows; 16 MB.
 SIEVE_BITS = 1 << 27
+#: Windows whose first document a task remembers; 8 MB.
+HOLDER_SLOTS = 1 << 19
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 #: Bytes and words whose hashes are summed in one go.
@@ -125,16 +127,33 @@ def _sieve(texts: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
-def settled(windows: np.ndarray, ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows as ``(hash, doc_id, start)``, those that an earlier document at hand has marked as repeats.
+class FirstHolders:
+    """The smallest doc_id at which a task has met each window, as far as a table of fixed size has room.
+
+    A window that very many documents share keeps its place, as it returns before others take it.
+    """
+
+    def __init__(self, slots: int = HOLDER_SLOTS):
+        self.windows, self.ids = np.zeros(slots, np.uint64), np.full(slots, np.iinfo(np.int64).max)
+
+    def least(self, windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The smaller of these doc_ids and those known of the same windows, which are distinct; remembers them."""
+        slot = windows % np.uint64(len(self.windows))
+        ids = np.where(self.windows[slot] == windows, np.minimum(self.ids[slot], ids), ids)
+        self.windows[slot], self.ids[slot] = windows, ids
+        return ids
+
+
+def settled(windows: np.ndarray, ids: np.ndarray, start: np.ndarray, holders: FirstHolders) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows as ``(hash, doc_id, start)``, those that an earlier document of the task has marked as repeats.
 
     A marked row has ``-1 - start`` and a hash of its own. So however many documents share a window,
-    only the first few of them have to meet in one place.
+    only the first few of each task have to meet in one place.
     """
     order = np.lexsort((ids, windows))
     windows, ids, start = windows[order], ids[order], start[order]
     new = np.concatenate((np.ones(min(1, len(windows)), bool), windows[1:] != windows[:-1]))
-    repeat = ids > ids[new][np.cumsum(new) - 1]
+    repeat = ids > holders.least(windows[new], ids[new])[np.cumsum(new) - 1]
     spread = _mixed(windows + ids.astype(np.uint64) * np.uint64(_WORD_BASE))
     return np.where(repeat, spread, windows).view(np.int64), ids, np.where(repeat, -1 - start, start).astype(np.int32)
 
@@ -151,14 +170,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sieve.value
+        bits, holders = sieve.value, FirstHolders()
         for batch in batches:
             for part in slices(batch):
                 owner, start, windows, grams = window_hashes(raw_texts(part.column(1)))
                 place = (grams >> np.uint64(16)) % np.uint64(SIEVE_BITS)
                 at = np.flatnonzero((bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
                 ids = part.column(0).to_numpy()[owner[at]]
-                found = settled(windows[at], ids, start[at].astype(np.int32))
+                found = settled(windows[at], ids, start[at].astype(np.int32), holders)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["window", "doc_id", "start"])
 
     windows = texts.mapInArrow(run, "window bigint, doc_id bigint, start int")

@@ -1,10 +1,11 @@
-"""Masked pseudo-likelihood scores on held-in order and disorder."""
+"""Masked pseudo-likelihood scores: of order and disorder, of rare words, and of unseen documents."""
 
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from feedforge.llm.pseudo_likelihood import CLASSES, _places, classed, score_documents
+from feedforge.llm.pseudo_likelihood import CLASSES, Network, _places, classed, frequent_words, score_documents, train_network, word_counts
 
 
 def test_places_point_at_the_words():
@@ -38,3 +39,16 @@ def test_rare_words_count_by_their_own_frequency(spark):
 
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_neighbours_help_on_unseen_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    unseen = F.pmod(F.xxhash64("text"), F.lit(10)) == 0  # equal texts fall on the same side
+    seen, tested = docs.where(~unseen), docs.where(unseen)
+    frequent = frequent_words(word_counts(seen))
+    known, _ = classed([(r.text or "").encode() for r in seen.select("text").collect()], frequent)
+    classes, begins = classed([(r.text or "").encode() for r in tested.select("text").collect()], frequent)
+    counts = np.bincount(known[known > 0], minlength=CLASSES) + 0.5
+    by_frequency = np.log(counts / counts.sum())[classes[_places(begins)]].mean()
+    by_network = Network(train_network(seen, frequent)).log_probabilities(classes, _places(begins)).mean()
+    assert by_network > by_frequency + 0.2

@@ -2,7 +2,9 @@
 
 import random
 
-from feedforge.llm.substrings import WINDOW, cut_repeats
+import numpy as np
+
+from feedforge.llm.substrings import WINDOW, FirstHolders, cut_repeats, settled
 
 
 def expected(docs):
@@ -38,6 +40,29 @@ def test_random_passages(spark):
     check(spark, docs)
 
 
+def test_a_task_sends_a_common_window_on_only_while_its_first_document_is_new():
+    rng = np.random.default_rng(2)
+    for slots in (1, 7, 1000):
+        holders, first, sent = FirstHolders(slots), {}, {}
+        for _ in range(60):
+            windows, ids = rng.integers(0, 40, 30).astype(np.uint64), rng.integers(-50, 5000, 30)
+            windows[:5] = 3
+            for window, doc_id in zip(windows.tolist(), ids.tolist()):
+                first[window] = min(first.get(window, doc_id), doc_id)
+            found, owners, start = settled(windows, ids, np.arange(30, dtype=np.int32), holders)
+            assert sorted(np.where(start < 0, -1 - start, start)) == list(range(30))
+            for window, doc_id in zip(found[start >= 0].tolist(), owners[start >= 0].tolist()):
+                sent.setdefault(window, []).append(doc_id)
+        assert {window: min(ids) for window, ids in sent.items()} == first
+        assert slots < 1000 or len(sent[3]) < 15
+
+
+def test_common_passage_over_many_slices(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    order = random.Random(8).sample(range(1500), 1500)
+    check(spark, [(i, f"own{i} {shared} tail{i % 40}") for i in order])
+
+
 def test_odd_texts(spark):
     shared = " ".join(f"w{i}" for i in range(13))
     long = " ".join(f"x{i % 5000}" for i in range(60_000))
