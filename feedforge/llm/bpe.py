@@ -31,7 +31,7 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 #: Mean chunk length in bytes, a power of two.
 CHUNK = 1024
 #: Bytes of ids that one Python worker keeps.
-KEPT_BYTES = 64 << 20
+KEPT_BYTES = 16 << 20
 #: A token never spans the place before white space that follows a printable ASCII character.
 _SEAM = re.compile(rb"[!-~](?=[ \n])")
 

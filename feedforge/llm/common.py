@@ -18,7 +18,13 @@ def slices(batch: pa.RecordBatch, step: int = STEP) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of ``step`` rows. Memory that earlier pieces left unused goes back to the system after the last."""
     for at in range(0, batch.num_rows, step):
         yield batch.slice(at, step)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system, NumPy's as well; Python workers live on between jobs and would keep it."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def raw_texts(column: pa.Array) -> list[bytes]:

@@ -21,8 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedforge.llm.common import STEP, free_name, raw_texts, slices
+from feedforge.llm.common import free_name, raw_texts, slices
 
 WINDOW = 13
 #: Words of the hashes that represent a window.
@@ -219,22 +220,28 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     it. Null texts stay null; rows without doc_id stay as they are.
     """
 
-    @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, len(texts), STEP):
-            some, marks = texts.slice(at, STEP), starts.slice(at, STEP)
+    fields = list(docs.schema.fields)
+    for name in ("n_words", "n_removed"):
+        at = next((i for i, field in enumerate(fields) if field.name.lower() == name), len(fields))
+        fields[at : at + 1] = [T.StructField(name, T.LongType())]
+    types = T.StructType(fields)
+    places = [[field.name.lower() for field in fields].index(name) for name in ("text", "n_words", "n_removed")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            *columns, marks = part.columns
+            texts = columns[places[0]]
             sizes = pc.fill_null(pc.list_value_length(marks), 0).to_numpy()
             blocks, bits = marks.flatten().flatten()
             row, place = np.nonzero(np.unpackbits(bits.to_numpy().view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-            owner = np.repeat(np.arange(len(some)), sizes)[row]
-            left, *counts = cut_words(raw_texts(some), blocks.to_numpy()[row] * 64 + place, owner)
-            text = pa.array(left, pa.binary(), mask=some.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
-            parts.append(pa.StructArray.from_arrays([text, *(pa.array(x, pa.int64()) for x in counts)], ["text", "n_words", "n_removed"]))
-        return pa.concat_arrays(parts)
-
-    starts, done = free_name(docs, "starts"), free_name(docs, "cut")
+            owner = np.repeat(np.arange(len(texts)), sizes)[row]
+            left, *counts = cut_words(raw_texts(texts), blocks.to_numpy()[row] * 64 + place, owner)
+            text = pa.array(left, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
+            columns += [None] * (len(fields) - len(columns))
+            for at, column in zip(places, (text, *(pa.array(x, pa.int64()) for x in counts))):
+                columns[at] = column
+            yield pa.RecordBatch.from_arrays(columns, types.names)
+
+    starts = free_name(docs, "starts")
     joined = docs.join(repeated_windows(docs).withColumnRenamed("starts", starts), "doc_id", "left")
-    result = joined.withColumn(done, cut("text", starts))
-    new = {name: F.col(f"{done}.{name}") for name in ("text", "n_words", "n_removed")}
-    return result.withColumns(new).select(*docs.columns, *(n for n in ("n_words", "n_removed") if n not in docs.columns))
+    return joined.select(*(F.col(f"`{name}`") for name in docs.columns), starts).mapInArrow(run, types)
