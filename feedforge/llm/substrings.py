@@ -244,4 +244,6 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     starts = free_name(docs, "starts")
     joined = docs.join(repeated_windows(docs).withColumnRenamed("starts", starts), "doc_id", "left")
-    return joined.select(*(F.col(f"`{name}`") for name in docs.columns), starts).mapInArrow(run, types)
+    # Numbered names, as Spark doesn't send columns with a dot in their name to Python.
+    sent = [F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(docs.columns)]
+    return joined.select(*sent, starts).mapInArrow(run, types)

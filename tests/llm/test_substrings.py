@@ -78,5 +78,14 @@ def test_keeps_rows_and_clashing_columns(spark):
     assert sorted((r.doc_id or 0, r.n_removed, r.starts or "") for r in got.collect()) == [(0, 0, "b"), (1, 0, ""), (1, 0, "a"), (2, 20, "c")]
 
 
+def test_counts_replace_columns_in_any_case_and_other_columns_stay(spark):
+    text = " ".join(str(i) for i in range(20))
+    rows = [(["x"], text, "old", 1, 2.5), (None, text + " end", None, 2, None)]
+    table = spark.createDataFrame(rows, "`a.b` array<string>, text string, N_Removed string, doc_id int, score double")
+    got = cut_repeats(table)
+    assert got.columns == ["a.b", "text", "n_removed", "doc_id", "score", "n_words"]
+    assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[3]) == [(["x"], text, 0, 1, 2.5, 20), (None, "end", 20, 2, None, 21)]
+
+
 def test_empty_table(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
