@@ -29,7 +29,7 @@ from feedforge.functions.naming import bundle_names_for, control_text, parse_run
 from feedforge.functions.paths import Locations, expand, folder, staging_folder
 from feedforge.functions.render import ddl_text, header_text, require_supported
 from feedforge.operators.assemble import MANIFEST_SCHEMA, assemble_feeds
-from feedforge.operators.extract import slice_conditions
+from feedforge.operators.extract import shared_slice
 from feedforge.operators.publish import publish_bundle, withdraw_marker
 from feedforge.operators.stage import part_files, write_parts, write_shared_parts
 from feedforge.plans.config import FeedSpec
@@ -129,10 +129,11 @@ def feed_outputs(
         raise ValueError(f"output names repeat in feed {spec.feed_name}: {sorted(names)}")
     outputs = []
     for e in extracts:
-        source, equals = slice_conditions(e.sql_text) or (None, None)
+        frame = spark.sql(e.sql_text)
+        source, equals = shared_slice(e.sql_text, frame.columns)
         staging = staging_folder(tmp, e.output_name, run_date, e.sql_key)
         outputs.append(
-            Output(spec.feed_name, e.sql_key, e.output_name, spark.sql(e.sql_text), dialect, staging, delivery, e.position, source=source, equals=equals)
+            Output(spec.feed_name, e.sql_key, e.output_name, frame, dialect, staging, delivery, e.position, source=source, equals=equals)
         )
     return outputs
 
@@ -169,7 +170,7 @@ def run_outputs(
         if shared_scan and first.source:
             slices = {outputs[i].staging_url: outputs[i].equals for i in group}
             base = spark.read.table(first.source)
-            found = write_shared_parts(base, slices, f"{folder_.rstrip('/')}.shared", first.dialect, f"{bounds}/{first.source.lower()}.shared")
+            found = write_shared_parts(base, slices, f"{folder_.rstrip('/')}.shared", first.dialect, f"{bounds}/{first.feed_name}.{first.source.lower()}.shared")
             staged = {i: found[outputs[i].staging_url] for i in group}
         else:
             rows = write_parts(first.frame, folder_, first.dialect, order_by=first.order_by, bounds=f"{bounds}/{name}")

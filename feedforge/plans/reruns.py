@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from feedforge.functions.dialect import Dialect
 from feedforge.functions.naming import bundle_names_for, parse_run_ts
 from feedforge.functions.paths import Locations, expand, folder, staging_folder
-from feedforge.operators.extract import slice_extract
+from feedforge.operators.extract import shared_slice, slice_extract
 from feedforge.operators.grouped import header_only_checksum
 from feedforge.plans.config import FeedSpec
 from feedforge.plans.export import Output, RunResult, feed_outputs, run_outputs
@@ -51,6 +51,7 @@ def export_all_feeds(
 ) -> DataFrame:
     """Run every feed; a bad feed or output fails alone. Empty outputs deliver nothing.
 
+    A feed's slices of one table are staged from a single scan of it; if that fails, each of them runs alone.
     One row per (feed, output): ``failed``, ``empty`` or ``delivered``.
     """
     return spark.createDataFrame(run_all_feeds(spark, specs, run_ts, acct_id, locations, env, concurrency)[0], OUTCOME_SCHEMA)
@@ -84,24 +85,34 @@ def run_all_feeds(spark: SparkSession, specs: dict, run_ts, acct_id: str, locati
             except AnalysisException:
                 outcomes.append((spec.feed_name, e.output_name, "failed", None, None))
                 continue
+            source, equals = shared_slice(e.sql_text, frame.columns)
             runnable.append(
                 Output(spec.feed_name, e.sql_key, e.output_name, frame, dialect,
-                       staging_folder(tmp, e.output_name, run_date, e.sql_key), delivery, e.position)
+                       staging_folder(tmp, e.output_name, run_date, e.sql_key), delivery, e.position, source=source, equals=equals)
             )
 
-    def outcome(out: Output) -> tuple:
+    def run(group: list) -> list:
+        """The outcome of each output in the group; several are slices of one table and share its scan."""
         try:
-            result = run_outputs(spark, [out], run_ts, locations, deliver_empty=False)
-            r = result.rows[0]
+            result = run_outputs(spark, group, run_ts, locations, deliver_empty=False, shared_scan=len(group) > 1)
         except Exception:  # whatever stops this output must not stop the others
-            log.exception("output %s of feed %s failed", out.output_name, out.feed_name)
-            return (out.feed_name, out.output_name, "failed", None, None)
-        if result.manifest:
-            bundles.append((out, result.manifest))
-        return (out.feed_name, out.output_name, "delivered" if r["row_count"] > 0 else "empty", r["row_count"], r["checksum"])
-
+            if len(group) > 1:
+                log.warning("slices of %s in feed %s failed together; each now runs alone", group[0].source, group[0].feed_name, exc_info=True)
+                return [found for out in group for found in run([out])]
+            log.exception("output %s of feed %s failed", group[0].output_name, group[0].feed_name)
+            return [(group[0].feed_name, group[0].output_name, "failed", None, None)]
+        found = []
+        for out, r in zip(group, result.rows):
+            if files := [f for f in result.manifest if f["output_name"] == out.output_name]:
+                bundles.append((out, files))
+            found.append((out.feed_name, out.output_name, "delivered" if r["row_count"] > 0 else "empty", r["row_count"], r["checksum"]))
+        return found
+
+    groups = {}
+    for i, out in enumerate(runnable):
+        groups.setdefault((out.feed_name, out.source.lower()) if out.source else i, []).append(out)
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        outcomes += pool.map(outcome, runnable)
+        outcomes += [found for several in pool.map(run, groups.values()) for found in several]
     return outcomes, bundles
 
 

@@ -1,7 +1,9 @@
 """Feeds from one scan, and runs that are checked against their journal."""
 
+import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedforge import storage
@@ -12,9 +14,10 @@ from feedforge.jobs.shared import export_feed_shared_scan_job
 from feedforge.operators.extract import fan_out_slices, slice_conditions
 from feedforge.operators.profile import dialect_hazards
 from feedforge.operators.stage import write_shared_parts
-from feedforge.plans.config import referenced_tables
+from feedforge.plans import export
+from feedforge.plans.config import ExtractSpec, FeedSpec, referenced_tables
 from feedforge.plans.export import Output, feed_outputs, run_outputs
-from feedforge.plans.reruns import resume_feed
+from feedforge.plans.reruns import export_all_feeds, resume_feed
 
 
 def test_shared_scan_gives_the_same_feeds(spark, sf):
@@ -38,6 +41,40 @@ def test_slices_may_overlap_contradict_and_be_empty(spark, tmp_path):
     assert {name: (rows, bool(parts)) for name, (rows, parts) in found.items()} == {"one": (2, True), "x": (2, True), "both": (0, False), "none": (0, False)}
 
 
+@pytest.fixture
+def slips(spark, tmp_path):
+    """A feed over a small table with nulls, empty texts and repeated rows; takes ``{output name: condition}``."""
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", None, ""), ("a", 2, None), ("b", 2, "y"), ("a\tb", 3, "z"), (None, 4, "w"), ("", 5, "v")]
+    spark.createDataFrame(rows, "k string, n int, s string").repartition(3).write.parquet(str(tmp_path / "slips.parquet"))
+    attach(spark, str(tmp_path), ("slips",))
+
+    def spec(conditions):
+        texts = {name: f"select * from db.slips where {condition}" for name, condition in conditions.items()}
+        extracts = tuple(ExtractSpec("slips_feed", f"sql{i}", name, i, text) for i, (name, text) in enumerate(texts.items()))
+        return {"slips_feed": FeedSpec("slips_feed", "s3://tmp", "s3://out", "db", "slips", "|", extracts)}
+
+    return spec
+
+
+def test_all_feeds_read_a_table_once_for_its_slices(spark, slips, monkeypatch):
+    shared = []
+    monkeypatch.setattr(export, "write_shared_parts", lambda base, slices, *more: shared.append(len(slices)) or write_shared_parts(base, slices, *more))
+    specs = slips({"a": "k = 'a'", "b": "k = 'b' and n = 2", "empty": "k = ''", "none": "k = 'c'", "escaped": "k = 'a\\tb'", "more": "n > 3"})
+    found = {r.output_name: r for r in export_all_feeds(spark, specs, RUN_TS, ACCT_ID, run_locations(spark, "slips")).collect()}
+    want = {"a": "a||\na|1|x\na|1|x\na|2|\n", "b": "b|2|y\n", "empty": "|5|v\n", "none": "", "escaped": "a\tb|3|z\n", "more": "|4|w\n|5|v\n"}
+    assert {name: r.checksum for name, r in found.items()} == {name: hashlib.md5(f"k|n|s\n{text}".encode()).hexdigest() for name, text in want.items()}
+    assert {name: (r.status, r.row_count) for name, r in found.items()} == {
+        name: ("delivered" if text else "empty", text.count("\n")) for name, text in want.items()
+    }
+    assert shared == [4]
+
+
+def test_a_slice_that_fails_does_not_stop_those_it_shares_a_scan_with(spark, slips):
+    specs = slips({"a": "k = 'a'", "not_a_number": "k = 1", "b": "k = 'b'"})
+    found = export_all_feeds(spark, specs, RUN_TS, ACCT_ID, run_locations(spark, "slips")).collect()
+    assert {r.output_name: (r.status, r.row_count) for r in found} == {"a": ("delivered", 4), "not_a_number": ("failed", None), "b": ("delivered", 1)}
+
+
 def test_a_lost_data_file_is_delivered_again_and_whole_bundles_stay(spark, sf):
     attach(spark, sf)
     spec, loc = feeds(spark, sf)["exposure_feed"], run_locations(spark, "journal")
