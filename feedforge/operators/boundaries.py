Size and sample an extract in one reading

Symptom: export_all_feeds read every extract of more than one part three times: for its size, for sort boundaries, and to write it.
Evidence: with slices already sharing a scan, it still read 13,487,617 rows of a table of 1.3 million.
Fix: the reading that sizes an extract also keeps one row in a hundred; boundaries are drawn from these. Extracts with very long rows still get a reading of their own for the sample.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1252 -> 1128 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 4.48 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5568 -> 5134 s, shuffle 9.69 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 51.23 -> 27.08 GB, longest task 116 -> 129 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1328 -> 1138 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 4.45 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,14 +4,15 @@ Spark's own sort picks its boundaries from a new random sample each time, so the
 with them the compressed bytes of its feeds, would differ from those of the run that was stopped. Here the first
 attempt stores its boundaries, and each later attempt of the run cuts at the same rows.
 
-Sizing an extract reads it once, and sampling one of several parts reads it once more.
+One reading both sizes and samples an extract. Only if its rows are so long that too few are in that sample is it
+read once more.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,8 @@ PART_BYTES = 4 << 20
 MAX_PARTS = 2_000
 #: Sampled rows for each part; parts then differ in size by about a seventh.
 SAMPLE_ROWS = 50
+#: Share of the rows sampled while an extract is sized: enough for rows of up to 800 bytes on average.
+FIRST_SAMPLE = 0.01
 
 
 def _row_bytes(schema: T.StructType):
@@ -34,13 +37,22 @@ def _row_bytes(schema: T.StructType):
 def store_boundaries(rows: DataFrame, names: list, folder: str) -> bool:
     """Write the first row of every part but the first to ``folder``; returns whether there are any.
 
-    Rows are compared by the columns ``names``. An extract that fits one part has no boundaries and writes nothing.
+    Rows are compared by the columns ``names``. An extract that fits one part has no boundaries. The sample taken on the
+    first reading stays beside ``folder``.
     """
-    count, size = rows.agg(F.count(F.lit(1)), F.sum(_row_bytes(rows.schema))).first()
+    key, found = F.struct(*names).alias("key"), Observation()
+    sized = rows.withColumn("_bytes", _row_bytes(rows.schema)).observe(found, F.count(F.lit(1)).alias("rows"), F.sum("_bytes").alias("bytes"))
+    first = sized.select(key).sample(FIRST_SAMPLE)
+    first.write.mode("overwrite").parquet(f"{folder}.sample")
+    count, size = found.get["rows"], found.get["bytes"]
     parts = min(MAX_PARTS, math.ceil((size or 0) / PART_BYTES))
     if parts < 2:
         return False
-    sample = rows.select(F.struct(*names).alias("key")).sample(min(1.0, SAMPLE_ROWS * parts / count))
+    share = min(1.0, SAMPLE_ROWS * parts / count)
+    if share <= FIRST_SAMPLE:
+        sample = rows.sparkSession.read.schema(first.schema).parquet(f"{folder}.sample").sample(share / FIRST_SAMPLE)
+    else:
+        sample = rows.select(key).sample(share)
     tiles = sample.withColumn("part", F.ntile(parts).over(Window.orderBy("key"))).where("part > 1")
     tiles.groupBy("part").agg(F.min("key").alias("key")).coalesce(1).write.mode("overwrite").parquet(folder)
     return True

@@ -1,6 +1,7 @@
 """Parts that are cut at stored boundaries: in feed order, and the same bytes however often they are written."""
 
 import gzip
+import math
 import os
 import random
 
@@ -48,6 +49,28 @@ def test_boundaries_of_other_columns_are_replaced(spark, tmp_path, small_parts):
         assert write_parts(table, str(tmp_path / "staged"), Dialect.compat("|"), bounds=bounds) == table.count()
 
 
+def counted(table):
+    """``table``, and an accumulator of how many of its rows were read."""
+    read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), read
+
+
+def test_sizing_and_sampling_read_an_extract_once(spark, tmp_path, small_parts, monkeypatch):
+    monkeypatch.setattr(boundaries, "FIRST_SAMPLE", 1.0)
+    rows = [(i, None if i % 7 == 0 else "é" * (i % 50)) for i in range(3000)] + [(1, "hot")] * 500
+    table, read = counted(spark.createDataFrame(rows, "_c0 int, _c1 string"))
+    assert boundaries.store_boundaries(table, table.columns, str(tmp_path / "bounds"))
+    assert read.value == len(rows)
+    size = sum(11 + len((text or "").encode()) for _, text in rows)
+    assert spark.read.parquet(str(tmp_path / "bounds")).count() == math.ceil(size / boundaries.PART_BYTES) - 1
+
+
 def test_fewer_slices_keep_their_parts(spark, tmp_path, small_parts):
     base = spark.range(6000).selectExpr("id", "cast(id % 3 as int) as k")
     slices = {name: (("k", i),) for i, name in enumerate("abc")}
