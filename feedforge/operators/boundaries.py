Find a row's part without copying all boundaries into the row

Symptom: export_all_feeds spent much CPU time on dealing rows to sorted parts, and more for each row the more parts there were.
Evidence: the search ran in a lambda function, so the plan put the array of all boundaries into every row; that stage took 14 s of task time for 1.3 million rows.
Fix: the same binary search, written as one plain column for each step, runs in generated code and reads the array in place.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1252 -> 1128 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 4.48 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5568 -> 5134 s, shuffle 9.69 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 51.23 -> 27.08 GB, longest task 116 -> 129 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1328 -> 1138 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 4.45 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -72,8 +72,10 @@ def sorted_parts(rows: DataFrame, names: list, folder: str) -> DataFrame:
     bounds = spark.read.parquet(folder)
     parts = bounds.count() + 1
     cuts = bounds.agg(F.sort_array(F.collect_list("key"))).scalar()
-    # A binary search for the number of boundaries that aren't behind the row.
-    steps = F.array(*(F.lit(1 << i) for i in reversed(range(parts.bit_length()))))
-    place = F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get("_cuts", low + step - 1) <= F.col("_key"), low + step).otherwise(low))
-    dealt = rows.withColumns({"_cuts": cuts, "_key": key}).withColumn("_part", place).drop("_cuts", "_key")
-    return dealt.repartitionById(parts, "_part").drop("_part").sortWithinPartitions(*sort_columns(names))
+    # A binary search for the number of boundaries that aren't behind the row, one column for each step. Written with a
+    # lambda function instead, it would copy all boundaries into every row.
+    dealt = rows.withColumns({"_key": key, "_part": F.lit(0)})
+    for step in (1 << i for i in reversed(range(parts.bit_length()))):
+        low = F.col("_part")
+        dealt = dealt.withColumn("_part", F.when(F.get(cuts, low + step - 1) <= F.col("_key"), low + step).otherwise(low))
+    return dealt.drop("_key").repartitionById(parts, "_part").drop("_part").sortWithinPartitions(*sort_columns(names))

@@ -71,6 +71,12 @@ def test_sizing_and_sampling_read_an_extract_once(spark, tmp_path, small_parts,
     assert spark.read.parquet(str(tmp_path / "bounds")).count() == math.ceil(size / boundaries.PART_BYTES) - 1
 
 
+def test_boundaries_are_not_copied_into_rows(spark, tmp_path, small_parts):
+    table = spark.range(3000).selectExpr("id as _c0", "cast(id as string) as _c1")
+    plan = boundaries.sorted_parts(table, table.columns, str(tmp_path / "bounds"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "collect_list" in plan
+
+
 def test_fewer_slices_keep_their_parts(spark, tmp_path, small_parts):
     base = spark.range(6000).selectExpr("id", "cast(id % 3 as int) as k")
     slices = {name: (("k", i),) for i, name in enumerate("abc")}
