Don't read an extract again once it is known to be empty

Symptom: gate_non_empty read the table twice for an output without rows: to size it and to write nothing.
Evidence: the plan of its empty probe scans the table in both steps.
Fix: when sizing finds no rows, the empty part is written without a second scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 409 -> 351 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 1.67 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1186 -> 839 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 32.93 -> 10.19 GB, longest task 3 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 520 -> 376 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.66 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -34,8 +34,8 @@ def _row_bytes(schema: T.StructType):
     return sum((F.coalesce(F.octet_length(n), F.lit(0)).cast("bigint") for n in texts), F.lit(10 * (len(schema) - len(texts)) + len(texts)))
 
 
-def store_boundaries(rows: DataFrame, names: list, folder: str) -> bool:
-    """Write the first row of every part but the first to ``folder``; returns whether there are any.
+def store_boundaries(rows: DataFrame, names: list, folder: str) -> int:
+    """Write the first row of every part but the first to ``folder``; returns the number of parts, 0 without rows.
 
     Rows are compared by the columns ``names``. An extract that fits one part has no boundaries. The sample taken on the
     first reading stays beside ``folder``.
@@ -47,7 +47,7 @@ def store_boundaries(rows: DataFrame, names: list, folder: str) -> bool:
     count, size = found.get["rows"], found.get["bytes"]
     parts = min(MAX_PARTS, math.ceil((size or 0) / PART_BYTES))
     if parts < 2:
-        return False
+        return parts
     share = min(1.0, SAMPLE_ROWS * parts / count)
     if share <= FIRST_SAMPLE:
         sample = rows.sparkSession.read.schema(first.schema).parquet(f"{folder}.sample").sample(share / FIRST_SAMPLE)
@@ -55,7 +55,7 @@ def store_boundaries(rows: DataFrame, names: list, folder: str) -> bool:
         sample = rows.select(key).sample(share)
     tiles = sample.withColumn("part", F.ntile(parts).over(Window.orderBy("key"))).where("part > 1")
     tiles.groupBy("part").agg(F.min("key").alias("key")).coalesce(1).write.mode("overwrite").parquet(folder)
-    return True
+    return parts
 
 
 def sorted_parts(rows: DataFrame, names: list, folder: str) -> DataFrame:
@@ -67,8 +67,9 @@ def sorted_parts(rows: DataFrame, names: list, folder: str) -> DataFrame:
     key = F.struct(*names)
     wanted = rows.select(key.alias("key")).schema["key"].dataType.simpleString()
     stored = storage.exists(f"{folder}/_SUCCESS") and spark.read.parquet(folder).schema["key"].dataType.simpleString() == wanted
-    if not stored and not store_boundaries(rows, names, folder):
-        return rows.repartition(1).sortWithinPartitions(*sort_columns(names))
+    if not stored and (parts := store_boundaries(rows, names, folder)) < 2:
+        # An extract without rows isn't read again.
+        return (rows if parts else rows.limit(0)).repartition(1).sortWithinPartitions(*sort_columns(names))
     bounds = spark.read.parquet(folder)
     parts = bounds.count() + 1
     cuts = bounds.agg(F.sort_array(F.collect_list("key"))).scalar()

@@ -71,6 +71,13 @@ def test_sizing_and_sampling_read_an_extract_once(spark, tmp_path, small_parts,
     assert spark.read.parquet(str(tmp_path / "bounds")).count() == math.ceil(size / boundaries.PART_BYTES) - 1
 
 
+def test_an_extract_without_rows_is_read_once_and_staged_empty(spark, tmp_path):
+    table, read = counted(spark.range(100).toDF("n"))
+    assert write_parts(table.where("n < 0"), str(tmp_path / "staged"), Dialect.compat("|"), bounds=str(tmp_path / "bounds")) == 0
+    assert read.value == 100
+    assert [gzip.decompress(part) for part in contents(part_files(str(tmp_path / "staged")))] == [b""]
+
+
 def test_boundaries_are_not_copied_into_rows(spark, tmp_path, small_parts):
     table = spark.range(3000).selectExpr("id as _c0", "cast(id as string) as _c1")
     plan = boundaries.sorted_parts(table, table.columns, str(tmp_path / "bounds"))._jdf.queryExecution().optimizedPlan().toString()
