Read the table once for all slices that the ready check covers

Symptom: gate_non_empty read the base table at least twice for each of its nine outputs.
Evidence: over 1.3 million base rows it read 12,350,078 rows in 60 stages.
Fix: the six outputs that are plain slices are now staged from a shared scan; the others keep their own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 409 -> 351 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 1.67 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1186 -> 839 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 32.93 -> 10.19 GB, longest task 3 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 520 -> 376 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.66 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -163,7 +163,7 @@ def gate_non_empty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     probe = Output(probe.feed_name, "probe", "compliance_probe",
                    slice_extract(table(spark, tables_dir, "exposures"), {"day_rk": "20231114", "dep": "compliance"}),
                    probe.dialect, probe.staging_url.replace("/sql1/", "/probe/"), probe.delivery_url)
-    rows = run_outputs(spark, outputs + [probe], RUN_TS, run_locations(spark, "gate")).rows
+    rows = run_outputs(spark, outputs + [probe], RUN_TS, run_locations(spark, "gate"), shared_scan=True).rows
     return spark.createDataFrame([(r["output_name"], r["row_count"], r["ready"]) for r in rows],
                                  "output_name string, row_count bigint, ready boolean")
 

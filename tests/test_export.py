@@ -7,6 +7,8 @@ from feedforge import storage
 from feedforge.functions.naming import bundle_names_for
 from feedforge.jobs import exports, runs
 from feedforge.jobs.common import ACCT_ID, RUN_TS, attach, feeds, run_locations
+from feedforge.operators.stage import write_shared_parts
+from feedforge.plans import export
 from feedforge.plans.export import feed_outputs, run_outputs
 from feedforge.plans.reruns import resume_feed
 
@@ -121,8 +123,11 @@ def test_export_all_feeds_outcomes(spark, sf):
     assert rows[("exposure_csv_feed", csv.output_name)].checksum == oracle.md5(_expected(sf, csv.sql_text, ","))
 
 
-def test_gate_marks_empty_probe_not_ready(spark, sf):
+def test_gate_marks_empty_probe_not_ready(spark, sf, monkeypatch):
+    shared = []
+    monkeypatch.setattr(export, "write_shared_parts", lambda base, slices, *more: shared.append(len(slices)) or write_shared_parts(base, slices, *more))
     rows = {r.output_name: r for r in runs.gate_non_empty_job(spark, sf).collect()}
+    assert shared == [6]  # one scan for all plain slices
     assert rows["compliance_probe"].row_count == 0 and rows["compliance_probe"].ready is False
     assert all(r.ready == (r.row_count > 0) for r in rows.values())
 
